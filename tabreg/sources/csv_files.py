@@ -41,7 +41,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     partner deliveries are small files. Lines end at ``\\n``; a trailing ``\\r``
     stays on the line for the parser to remove.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     # A final line break ends the last line instead of starting an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
