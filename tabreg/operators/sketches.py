@@ -16,14 +16,24 @@ def approx_distinct_counts(df: DataFrame, columns: list[str] | tuple[str, ...],
     """Estimated number of distinct non-NULL values per column, in one pass.
 
     ``rsd`` is the target relative standard deviation (0.01 gives 16,384 registers
-    of a few bits per column); small counts are nearly exact.
+    of a few bits per column); small counts are nearly exact. Columns are stacked
+    into (column, value) pairs and sketched per column group, which keeps each
+    aggregation buffer to one sketch instead of one very wide row of all of them.
     """
-    counts = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d_{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").cast("bigint").alias("distinct_estimate"))
-        for i, c in enumerate(columns)
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns
     ])
-    return counts.select(F.inline(rows))
+    estimates = (
+        df.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+    )
+    # Columns without any value still get their row, with estimate 0.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(estimates, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_estimate", F.lit(0).cast("bigint")).alias("distinct_estimate"),
+    )
 
 
 def approx_quantiles(df: DataFrame, columns: list[str] | tuple[str, ...],

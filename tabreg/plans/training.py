@@ -72,20 +72,29 @@ class TrainedRun:
         return spark.createDataFrame([row], RESULT_SCHEMA)
 
 
+def model_columns(df: DataFrame, spec: ListingSpec = LISTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the columns a training run reads (plus ``keep``), so caches stay narrow."""
+    wanted = [*keep, *spec.required_columns]
+    return df.select(*dict.fromkeys(c for c in wanted if c in df.columns))
+
+
 def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
                      params: RegressionParams = PRICE_MODEL,
-                     split: SplitParams = SPLIT) -> tuple[TrainedRun, DataFrame]:
+                     split: SplitParams = SPLIT,
+                     keep: tuple[str, ...] = ()) -> tuple[TrainedRun, DataFrame]:
     """Train and evaluate on cleaned rows; returns the run and the scored split rows.
 
     Persist ``cleaned`` first when it is expensive to recompute: it is read by the
     report, the vocabulary and the assembly. The scored rows (persisted) carry
-    ``side`` and ``prediction``; release them with ``unpersist()`` when done.
+    ``keep``, the label, ``side`` and ``prediction``; release them with
+    ``unpersist()`` when done.
     """
     findings = checked_report(cleaned, spec)
     clean_rows = findings[0]["total_rows"] if findings else cleaned.count()
     stages = fit_feature_stages(cleaned, spec)
     assembled = assemble(cleaned, stages).where(F.col(spec.label).isNotNull())
-    sided = split_random(assembled, split).persist()
+    sided = split_random(assembled, split) \
+        .select(*keep, spec.label, spec.features_column, "side").persist()
     regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
     scored = regression.transform(sided)
     is_test = F.col("side") == "test"
@@ -107,7 +116,7 @@ def train_and_evaluate(raw: DataFrame, spec: ListingSpec = LISTINGS,
     """Clean priced listings, check them, learn category indexes on all cleaned
     rows, split at random, fit the elastic-net model on train rows and evaluate
     it on test rows."""
-    cleaned = clean(raw, spec).persist()
+    cleaned = model_columns(clean(raw, spec), spec).persist()
     run, scored = train_on_cleaned(cleaned, spec, params, split)
     scored.unpersist()
     cleaned.unpersist()
@@ -144,12 +153,10 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
         "clean_describe": describe(cleaned),
         "clean_nulls": null_profile(cleaned, spec),
     }
-    run, scored = train_on_cleaned(cleaned, spec, params, split)
+    row_id = tuple(c for c in ("listing_id", "ingested_at", "car_name") if c in cleaned.columns)
+    run, scored = train_on_cleaned(cleaned, spec, params, split, keep=row_id)
     reports["coefficients"] = coefficient_report(spark, run.regression, spec)
-    reports["test_errors"] = prediction_errors(
-        scored.where(F.col("side") == "test"), spec,
-        keep=tuple(c for c in ("listing_id", "ingested_at", "car_name") if c in scored.columns),
-    )
+    reports["test_errors"] = prediction_errors(scored.where(F.col("side") == "test"), spec, keep=row_id)
     if reports_dir:
         base = reports_dir.rstrip("/")
         for name, frame in list(reports.items()):

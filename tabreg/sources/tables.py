@@ -17,26 +17,43 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread rows over ``min_partitions`` tasks when the scan yields fewer.
+
+    A table stored as a few large row groups scans as a few tasks, leaving most
+    cores idle during CPU-heavy row work (regular expressions, parsing). Large
+    tables already scan as many more partitions than there are cores, so for them
+    this is a no-op and adds no shuffle.
+    """
+    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` of ``data_dir``; known tables use their declared schema."""
+               schema: T.StructType | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` of ``data_dir``; known tables use their declared schema.
+
+    ``min_partitions`` (see :func:`spread`) keeps small tables from running on
+    one core.
+    """
     declared = schema if schema is not None else TABLE_SCHEMAS.get(name)
     reader = spark.read
     if declared is not None:
         reader = reader.schema(declared)
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)), min_partitions)
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_listings(spark: SparkSession, data_dir: str, min_partitions: int | None = None) -> DataFrame:
     """Priced listings (``car_listings``)."""
-    return read_table(spark, data_dir, "car_listings")
+    return read_table(spark, data_dir, "car_listings", min_partitions=min_partitions)
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, min_partitions: int | None = None) -> DataFrame:
     """Lines of delivered partner CSV files (``listing_feed``)."""
-    return read_table(spark, data_dir, "listing_feed")
+    return read_table(spark, data_dir, "listing_feed", min_partitions=min_partitions)
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_requests(spark: SparkSession, data_dir: str, min_partitions: int | None = None) -> DataFrame:
     """Unpriced listings sent in for a price (``score_requests``)."""
-    return read_table(spark, data_dir, "score_requests")
+    return read_table(spark, data_dir, "score_requests", min_partitions=min_partitions)
