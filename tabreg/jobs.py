@@ -18,6 +18,7 @@ from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.staging import stage_table
 from tabreg.sources.tables import read_feed, read_listings, read_requests
+from tabreg.streaming.listings import DAILY_QUALITY_SQL as DAILY_QUALITY_SQL
 from tabreg.spec import FEED_RECORD_FIELDS, LISTINGS
 
 LISTING_TEXT_COLUMNS = (
@@ -269,3 +270,44 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every request with the saved price model."""
     model = load_model(fit_and_save_price_model(spark, data_dir))
     return scoring.score_requests(model, _requests(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) of the jobs above whose results are exact -------------------
+# Each runs over views named after the stored tables.
+
+def _with(ctes: dict[str, str], body: str) -> str:
+    defs = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return f"WITH {defs}\nSELECT * FROM ({body}) AS q"
+
+
+_CLEAN = {"clean": cleaning.CLEAN_LISTINGS_SQL}
+_VOCAB = {**_CLEAN, "vocab": features.CATEGORY_VOCABULARY_SQL}
+_ENCODED = {**_VOCAB, "encoded": features.ENCODE_CATEGORIES_SQL}
+_RECORDS = {"records": feed_source.CSV_SCAN_SQL}
+
+CLEAN_LISTINGS_SQL = cleaning.CLEAN_LISTINGS_SQL
+LISTING_NUMBERS_SQL = cleaning.EXTRACT_NUMBERS_SQL
+INCOMPLETE_LISTINGS_SQL = cleaning.INCOMPLETE_ROWS_SQL
+LISTING_ROW_COUNT_SQL = quality.ROW_COUNT_SQL
+LISTING_SCHEMA_SQL = quality.SCHEMA_REPORT_SQL
+STAGED_LISTINGS_SQL = "SELECT * FROM car_listings"
+NULL_PROFILE_SQL = _with(_CLEAN, quality.NULL_PROFILE_SQL)
+VALIDATE_LISTINGS_SQL = _with(_CLEAN, quality.VALIDATE_SQL)
+VALIDATE_REQUESTS_SQL = quality.VALIDATE_REQUESTS_SQL
+MISSING_REQUEST_COLUMNS_SQL = quality.MISSING_COLUMNS_SQL
+DESCRIBE_LISTINGS_SQL = _with(_CLEAN, quality.DESCRIBE_SQL)
+CATEGORY_VOCABULARY_SQL = _with(_CLEAN, features.CATEGORY_VOCABULARY_SQL)
+LISTING_CATEGORY_INDEXES_SQL = _with(_ENCODED, """
+SELECT listing_id, ingested_at, fuel_index, seller_type_index, transmission_index, owner_index
+FROM encoded""")
+LISTING_FEATURES_SQL = _with(_ENCODED, """
+SELECT listing_id, ingested_at, selling_price, CAST(year AS DOUBLE) AS year,
+       CAST(km_driven AS DOUBLE) AS km_driven, mileage, engine, max_power,
+       CAST(seats AS DOUBLE) AS seats, fuel_index, seller_type_index, transmission_index, owner_index
+FROM encoded WHERE seats IS NOT NULL AND NOT isnan(mileage) AND NOT isnan(engine) AND NOT isnan(max_power)""")
+REQUEST_FEATURES_SQL = _with(_VOCAB, scoring.REQUEST_FEATURES_SQL)
+UNSEEN_REQUEST_CATEGORIES_SQL = _with(_VOCAB, scoring.UNSEEN_CATEGORIES_SQL)
+FEED_RECORDS_SQL = feed_source.CSV_SCAN_SQL
+FEED_INTEGERS_SQL = _with(_RECORDS, feed.COERCE_INTEGERS_SQL)
+CLEAN_FEED_LISTINGS_SQL = _with(_RECORDS, feed.CLEAN_FEED_SQL)
+FEED_FILE_QUALITY_SQL = feed.FEED_FILE_QUALITY_SQL

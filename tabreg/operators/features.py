@@ -83,16 +83,18 @@ def feature_stages(labels: list[list[str]], spec: ListingSpec = LISTINGS) -> Pip
     NULL and unseen category values take the extra index (the vocabulary size);
     rows with a NULL or NaN feature are dropped by the assembler.
     """
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        labels,
-        inputCols=list(spec.categorical_columns),
-        outputCols=list(spec.index_columns),
-        handleInvalid="keep",
-    )
+    # One indexer per column: each column's unseen index must be its own vocabulary
+    # size, which a single multi-column indexer would pad to the longest vocabulary.
+    indexers = [
+        StringIndexerModel.from_labels(
+            column_labels, inputCol=column, outputCol=index_column, handleInvalid="keep",
+        )
+        for column_labels, column, index_column in zip(labels, spec.categorical_columns, spec.index_columns)
+    ]
     assembler = VectorAssembler(
         inputCols=list(spec.feature_columns), outputCol=spec.features_column, handleInvalid="skip",
     )
-    return PipelineModel(stages=[indexer, assembler])
+    return PipelineModel(stages=[*indexers, assembler])
 
 
 def fit_feature_stages(df: DataFrame, spec: ListingSpec = LISTINGS,
@@ -104,7 +106,13 @@ def fit_feature_stages(df: DataFrame, spec: ListingSpec = LISTINGS,
 
 def encode_categories(df: DataFrame, stages: PipelineModel) -> DataFrame:
     """Attach the ``<column>_index`` doubles; no row is dropped."""
-    return stages.stages[0].transform(df)
+    indexers = [s for s in stages.stages if isinstance(s, StringIndexerModel)]
+    return PipelineModel(stages=indexers).transform(df)
+
+
+def without_regression(model: PipelineModel) -> PipelineModel:
+    """The feature stages of a price model (indexes and assembler), without the regression."""
+    return PipelineModel(stages=[s for s in model.stages if isinstance(s, (StringIndexerModel, VectorAssembler))])
 
 
 def assemble(df: DataFrame, stages: PipelineModel) -> DataFrame:
@@ -138,3 +146,20 @@ SELECT column_name, value, frequency,
        CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS size
 FROM freq
 """
+
+# Reference SQL (DuckDB) of `encode_categories`, over views `clean` and `vocab` (the
+# vocabulary above): exact-match lookup, NULL and unseen values take the column's size.
+ENCODE_CATEGORIES_SQL = """
+WITH sizes AS (SELECT column_name, max(size) AS size FROM vocab GROUP BY column_name)
+SELECT c.listing_id, c.ingested_at,
+  coalesce(vf.idx, (SELECT CAST(size AS DOUBLE) FROM sizes WHERE column_name = 'fuel'), 0) AS fuel_index,
+  coalesce(vs.idx, (SELECT CAST(size AS DOUBLE) FROM sizes WHERE column_name = 'seller_type'), 0) AS seller_type_index,
+  coalesce(vt.idx, (SELECT CAST(size AS DOUBLE) FROM sizes WHERE column_name = 'transmission'), 0) AS transmission_index,
+  coalesce(vo.idx, (SELECT CAST(size AS DOUBLE) FROM sizes WHERE column_name = 'owner'), 0) AS owner_index,
+  c.selling_price, c.year, c.km_driven, c.mileage, c.engine, c.max_power, c.seats
+FROM clean c
+LEFT JOIN vocab vf ON vf.column_name = 'fuel' AND vf.value = c.fuel
+LEFT JOIN vocab vs ON vs.column_name = 'seller_type' AND vs.value = c.seller_type
+LEFT JOIN vocab vt ON vt.column_name = 'transmission' AND vt.value = c.transmission
+LEFT JOIN vocab vo ON vo.column_name = 'owner' AND vo.value = c.owner
+"""

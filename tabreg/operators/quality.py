@@ -165,3 +165,122 @@ LATERAL (VALUES
 
 # Reference SQL (DuckDB) of `row_count` over `car_listings`.
 ROW_COUNT_SQL = "SELECT count(*) AS rows, count(*) = 0 AS is_empty FROM car_listings"
+
+# Reference SQL (DuckDB) of `validate` over the cleaned listings, given as view `clean`.
+# Every required column is present there, so only the empty and NULL findings can occur.
+VALIDATE_SQL = """
+WITH counts AS (
+  SELECT count(*) AS total_rows,
+    count(*) FILTER (WHERE year IS NULL) AS c1,
+    count(*) FILTER (WHERE selling_price IS NULL) AS c2,
+    count(*) FILTER (WHERE km_driven IS NULL) AS c3,
+    count(*) FILTER (WHERE fuel IS NULL) AS c4,
+    count(*) FILTER (WHERE seller_type IS NULL) AS c5,
+    count(*) FILTER (WHERE transmission IS NULL) AS c6,
+    count(*) FILTER (WHERE owner IS NULL) AS c7,
+    count(*) FILTER (WHERE mileage IS NULL) AS c8,
+    count(*) FILTER (WHERE engine IS NULL) AS c9,
+    count(*) FILTER (WHERE max_power IS NULL) AS c10,
+    count(*) FILTER (WHERE seats IS NULL) AS c11
+  FROM clean
+), found AS (
+  SELECT v.ord, 'nulls' AS "check", v.column_name, v.n, counts.total_rows
+  FROM counts, LATERAL (VALUES
+    (1, 'year', c1), (2, 'selling_price', c2), (3, 'km_driven', c3), (4, 'fuel', c4),
+    (5, 'seller_type', c5), (6, 'transmission', c6), (7, 'owner', c7), (8, 'mileage', c8),
+    (9, 'engine', c9), (10, 'max_power', c10), (11, 'seats', c11)
+  ) v(ord, column_name, n)
+  WHERE counts.total_rows > 0 AND v.n > 0
+  UNION ALL
+  SELECT 0, 'empty', NULL, NULL, total_rows FROM counts WHERE total_rows = 0
+)
+SELECT CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS position, "check", column_name,
+       CAST(n AS BIGINT) AS n, CAST(total_rows AS BIGINT) AS total_rows
+FROM found
+"""
+
+# Reference SQL (DuckDB) of `validate` over `score_requests` with unit texts read as numbers.
+VALIDATE_REQUESTS_SQL = """
+WITH r AS (
+  SELECT year, km_driven, fuel, seller_type, transmission, owner, seats,
+         TRY_CAST(NULLIF(regexp_extract(mileage, '[0-9.]+', 0), '') AS DOUBLE) AS mileage,
+         TRY_CAST(NULLIF(regexp_extract(engine, '[0-9.]+', 0), '') AS DOUBLE) AS engine,
+         TRY_CAST(NULLIF(regexp_extract(max_power, '[0-9.]+', 0), '') AS DOUBLE) AS max_power
+  FROM score_requests
+), counts AS (
+  SELECT count(*) AS total_rows,
+    count(*) FILTER (WHERE year IS NULL) AS c1,
+    count(*) FILTER (WHERE km_driven IS NULL) AS c3,
+    count(*) FILTER (WHERE fuel IS NULL) AS c4,
+    count(*) FILTER (WHERE seller_type IS NULL) AS c5,
+    count(*) FILTER (WHERE transmission IS NULL) AS c6,
+    count(*) FILTER (WHERE owner IS NULL) AS c7,
+    count(*) FILTER (WHERE mileage IS NULL) AS c8,
+    count(*) FILTER (WHERE engine IS NULL) AS c9,
+    count(*) FILTER (WHERE max_power IS NULL) AS c10,
+    count(*) FILTER (WHERE seats IS NULL) AS c11
+  FROM r
+), found AS (
+  SELECT 0 AS ord, 'missing_column' AS "check", 'selling_price' AS column_name, NULL AS n, total_rows
+  FROM counts WHERE total_rows > 0
+  UNION ALL
+  SELECT v.ord, 'nulls', v.column_name, v.n, counts.total_rows
+  FROM counts, LATERAL (VALUES
+    (1, 'year', c1), (3, 'km_driven', c3), (4, 'fuel', c4), (5, 'seller_type', c5),
+    (6, 'transmission', c6), (7, 'owner', c7), (8, 'mileage', c8), (9, 'engine', c9),
+    (10, 'max_power', c10), (11, 'seats', c11)
+  ) v(ord, column_name, n)
+  WHERE counts.total_rows > 0 AND v.n > 0
+  UNION ALL
+  SELECT 0, 'empty', NULL, NULL, total_rows FROM counts WHERE total_rows = 0
+)
+SELECT CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS position, "check", column_name,
+       CAST(n AS BIGINT) AS n, CAST(total_rows AS BIGINT) AS total_rows
+FROM found
+"""
+
+# Reference SQL (DuckDB) of `missing_columns` over `score_requests`, from its schema alone.
+MISSING_COLUMNS_SQL = """
+SELECT CAST(r.position AS INTEGER) AS position, r.column_name
+FROM (VALUES (1, 'year'), (2, 'selling_price'), (3, 'km_driven'), (4, 'fuel'), (5, 'seller_type'),
+             (6, 'transmission'), (7, 'owner'), (8, 'mileage'), (9, 'engine'), (10, 'max_power'),
+             (11, 'seats')) r(position, column_name)
+WHERE r.column_name NOT IN (SELECT column_name FROM (DESCRIBE score_requests))
+"""
+
+# Reference SQL (DuckDB) of `schema_report` over `car_listings`: DuckDB type names mapped to
+# Spark's short SQL spelling.
+SCHEMA_REPORT_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BOOLEAN' THEN 'boolean'
+            ELSE lower(column_type) END AS data_type,
+       "null" = 'YES' AS nullable
+FROM (DESCRIBE car_listings)
+"""
+
+# Reference SQL (DuckDB) of `describe` over the cleaned listings, given as view `clean`.
+DESCRIBE_SQL = """
+SELECT * FROM (
+  SELECT 'listing_id' AS column_name, count(listing_id) AS n, avg(listing_id) AS mean,
+         stddev_samp(listing_id) AS stddev, CAST(min(listing_id) AS DOUBLE) AS min,
+         CAST(max(listing_id) AS DOUBLE) AS max, NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM clean
+  UNION ALL SELECT 'car_name', count(car_name), NULL, NULL, NULL, NULL, min(car_name), max(car_name) FROM clean
+  UNION ALL SELECT 'year', count(year), avg(year), stddev_samp(year), min(year), max(year), NULL, NULL FROM clean
+  UNION ALL SELECT 'selling_price', count(selling_price), avg(selling_price), stddev_samp(selling_price),
+         min(selling_price), max(selling_price), NULL, NULL FROM clean
+  UNION ALL SELECT 'km_driven', count(km_driven), avg(km_driven), stddev_samp(km_driven),
+         min(km_driven), max(km_driven), NULL, NULL FROM clean
+  UNION ALL SELECT 'fuel', count(fuel), NULL, NULL, NULL, NULL, min(fuel), max(fuel) FROM clean
+  UNION ALL SELECT 'seller_type', count(seller_type), NULL, NULL, NULL, NULL, min(seller_type), max(seller_type) FROM clean
+  UNION ALL SELECT 'transmission', count(transmission), NULL, NULL, NULL, NULL, min(transmission), max(transmission) FROM clean
+  UNION ALL SELECT 'owner', count(owner), NULL, NULL, NULL, NULL, min(owner), max(owner) FROM clean
+  UNION ALL SELECT 'mileage', count(mileage), avg(mileage), stddev_samp(mileage), min(mileage), max(mileage), NULL, NULL FROM clean
+  UNION ALL SELECT 'engine', count(engine), avg(engine), stddev_samp(engine), min(engine), max(engine), NULL, NULL FROM clean
+  UNION ALL SELECT 'max_power', count(max_power), avg(max_power), stddev_samp(max_power),
+         min(max_power), max(max_power), NULL, NULL FROM clean
+  UNION ALL SELECT 'seats', count(seats), avg(seats), stddev_samp(seats), min(seats), max(seats), NULL, NULL FROM clean
+  UNION ALL SELECT 'source_file', count(source_file), NULL, NULL, NULL, NULL, min(source_file), max(source_file) FROM clean
+)
+"""

@@ -98,3 +98,23 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
         updates.groupBy("listing_day").agg(latest.alias("c"))
         .select("listing_day", *[F.col(f"c.{c}").alias(c) for c in DAILY_COLUMNS])
     )
+
+
+# Reference SQL (DuckDB) of the final result of `daily_quality_stream` over `car_listings`:
+# UTC day of listed_at, lateness of 48 hours measured per row.
+DAILY_QUALITY_SQL = """
+WITH x AS (
+  SELECT CAST(listed_at AT TIME ZONE 'UTC' AS DATE) AS listing_day,
+         epoch_us(ingested_at) - epoch_us(listed_at) > 172800000000 AS late,
+         year IS NOT NULL AND selling_price IS NOT NULL AND km_driven IS NOT NULL
+         AND TRY_CAST(NULLIF(regexp_extract(mileage, '[0-9.]+', 0), '') AS DOUBLE) IS NOT NULL
+         AND TRY_CAST(NULLIF(regexp_extract(engine, '[0-9.]+', 0), '') AS DOUBLE) IS NOT NULL
+         AND TRY_CAST(NULLIF(regexp_extract(max_power, '[0-9.]+', 0), '') AS DOUBLE) IS NOT NULL AS kept
+  FROM car_listings
+)
+SELECT listing_day,
+       count(*) FILTER (WHERE NOT late) AS on_time_rows,
+       count(*) FILTER (WHERE NOT late AND kept) AS clean_on_time_rows,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM x GROUP BY listing_day
+"""

@@ -63,3 +63,13 @@ def test_assembled_rows_law(spark, odd_dir):
     cleaned = clean(read_listings(spark, odd_dir))
     assembled = assemble(cleaned, fit_feature_stages(cleaned))
     assert assembled.count() == cleaned.count() - cleaned.where("seats IS NULL").count()
+
+
+def test_each_column_keeps_its_own_unknown_index(spark):
+    spec = ListingSpec(categorical_columns=("fuel", "owner"), numeric_features=())
+    df = spark.createDataFrame(
+        [("a", "x"), ("b", "x"), ("c", None), ("d", "x"), (None, "y")], "fuel string, owner string")
+    stages = fit_feature_stages(df, spec)
+    got = {(r["fuel"], r["owner"]): (r["fuel_index"], r["owner_index"]) for r in encode_categories(df, stages).collect()}
+    assert got[("c", None)][1] == 2.0
+    assert got[(None, "y")] == (4.0, 1.0)
