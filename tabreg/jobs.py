@@ -240,6 +240,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(_listings(spark, data_dir)).result(spark)
 
 
+def train_and_evaluate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate with the listing-number split: the same listings land on the
+    test side however the data is laid out, so the metrics can be reproduced."""
+    return training.train_and_evaluate(_listings(spark, data_dir), split_key=LISTINGS.key).result(spark)
+
+
 def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete profiled training run; side reports and model land in the shared folder."""
     base = workspace.new_folder(spark, "full_training_run")

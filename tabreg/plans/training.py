@@ -23,7 +23,7 @@ from tabreg.operators.quality import describe, null_profile, preview, row_count,
 from tabreg.operators.regression import (
     coefficient_report, fit_regression, metric_columns, prediction_errors, price_model,
 )
-from tabreg.operators.splits import split_random
+from tabreg.operators.splits import split_by_key, split_random
 from tabreg.sources.models import save_model
 from tabreg.spec import LISTINGS, PRICE_MODEL, SPLIT, ListingSpec, RegressionParams, SplitParams
 
@@ -81,20 +81,22 @@ def model_columns(df: DataFrame, spec: ListingSpec = LISTINGS, keep: tuple[str,
 def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
                      params: RegressionParams = PRICE_MODEL,
                      split: SplitParams = SPLIT,
-                     keep: tuple[str, ...] = ()) -> tuple[TrainedRun, DataFrame]:
+                     keep: tuple[str, ...] = (),
+                     split_key: str | None = None) -> tuple[TrainedRun, DataFrame]:
     """Train and evaluate on cleaned rows; returns the run and the scored split rows.
 
     Persist ``cleaned`` first when it is expensive to recompute: it is read by the
     report, the vocabulary and the assembly. The scored rows (persisted) carry
     ``keep``, the label, ``side`` and ``prediction``; release them with
-    ``unpersist()`` when done.
+    ``unpersist()`` when done. With ``split_key`` the split hashes that column
+    instead of drawing at random, so the sides do not depend on the data layout.
     """
     findings = checked_report(cleaned, spec)
     clean_rows = findings[0]["total_rows"] if findings else cleaned.count()
     stages = fit_feature_stages(cleaned, spec)
     assembled = assemble(cleaned, stages).where(F.col(spec.label).isNotNull())
-    sided = split_random(assembled, split) \
-        .select(*keep, spec.label, spec.features_column, "side").persist()
+    sided = split_by_key(assembled, split_key, split) if split_key else split_random(assembled, split)
+    sided = sided.select(*keep, spec.label, spec.features_column, "side").persist()
     regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
     scored = regression.transform(sided)
     is_test = F.col("side") == "test"
@@ -112,12 +114,13 @@ def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
 
 def train_and_evaluate(raw: DataFrame, spec: ListingSpec = LISTINGS,
                        params: RegressionParams = PRICE_MODEL,
-                       split: SplitParams = SPLIT) -> TrainedRun:
+                       split: SplitParams = SPLIT, split_key: str | None = None) -> TrainedRun:
     """Clean priced listings, check them, learn category indexes on all cleaned
-    rows, split at random, fit the elastic-net model on train rows and evaluate
-    it on test rows."""
-    cleaned = model_columns(clean(raw, spec), spec).persist()
-    run, scored = train_on_cleaned(cleaned, spec, params, split)
+    rows, split (at random, or by ``split_key``), fit the elastic-net model on
+    train rows and evaluate it on test rows."""
+    keep = (split_key,) if split_key else ()
+    cleaned = model_columns(clean(raw, spec), spec, keep).persist()
+    run, scored = train_on_cleaned(cleaned, spec, params, split, split_key=split_key)
     scored.unpersist()
     cleaned.unpersist()
     return run

@@ -103,3 +103,15 @@ def test_model_roundtrip_matches_predict(spark, small_dir):
 def test_clean_rows_match_sql_at_small_scale(spark, small_dir):
     got = clean(read_listings(spark, small_dir)).collect()
     assert multiset(got) == multiset(duck(small_dir).execute(CLEAN_LISTINGS_SQL).fetchall())
+
+
+def test_key_split_training_is_reproducible_across_layouts(spark, small_dir):
+    from tabreg.operators.splits import split_by_key
+    raw = read_listings(spark, small_dir)
+    a = train_and_evaluate(raw, split_key="listing_id")
+    b = train_and_evaluate(raw.repartition(5, "car_name"), split_key="listing_id")
+    assert (a.train_rows, a.test_rows) == (b.train_rows, b.test_rows)
+    assert a.rmse == pytest.approx(b.rmse, rel=1e-6)
+    cleaned = clean(raw).where("seats IS NOT NULL")
+    sides = split_by_key(cleaned, "listing_id").groupBy("side").count().collect()
+    assert {r["side"]: r["count"] for r in sides}["test"] == a.test_rows
