@@ -54,5 +54,6 @@ def integer_from_value(col: Column, data_type: T.DataType, target: str = "int")
 def is_missing(col: Column, data_type: T.DataType) -> Column:
     """NULL, or NaN for floating columns: the test Spark's ``dropna`` applies."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return col.isNull() | F.isnan(col)
+        # One evaluation of ``col``: NaN is mapped to NULL, then tested.
+        return F.nanvl(col, F.lit(None).cast(data_type)).isNull()
     return col.isNull()

@@ -3,8 +3,7 @@
 Each job takes a session and a folder holding ``car_listings.parquet``,
 ``listing_feed.parquet`` and ``score_requests.parquet`` and returns its result as
 a DataFrame. Jobs that write (models, staged tables) write below the session's
-shared checkpoint folder, in a fresh sub-folder per call. Tables that scan as
-fewer partitions than the cluster has cores are spread over the cores first.
+shared checkpoint folder, in a fresh sub-folder per call.
 """
 
 from __future__ import annotations
@@ -29,20 +28,8 @@ LISTING_NUMBER_COLUMNS = ("year", "selling_price", "km_driven", "mileage", "engi
 ROW_ID = ("listing_id", "ingested_at")
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_listings(spark, data_dir, spark.sparkContext.defaultParallelism)
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, spark.sparkContext.defaultParallelism)
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_requests(spark, data_dir, spark.sparkContext.defaultParallelism)
-
-
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(_listings(spark, data_dir))
+    return cleaning.clean(read_listings(spark, data_dir))
 
 
 # --- reading and profiling raw listings -----------------------------------------------
@@ -64,21 +51,21 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_text_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of each text column of raw listings."""
-    return sketches.approx_distinct_counts(_listings(spark, data_dir), LISTING_TEXT_COLUMNS)
+    return sketches.approx_distinct_counts(read_listings(spark, data_dir), LISTING_TEXT_COLUMNS)
 
 
 def stage_listings(spark: SparkSession, data_dir: str, namespace: str = "staging",
                    table: str = "car_listings") -> DataFrame:
     """Land raw listings as ``namespace.table`` (namespace placed in the shared folder)."""
     location = workspace.new_folder(spark, "staged")
-    return stage_table(_listings(spark, data_dir), namespace, table, location)
+    return stage_table(read_listings(spark, data_dir), namespace, table, location)
 
 
 # --- cleaning -------------------------------------------------------------------------
 
 def extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers read from the unit texts of every raw listing."""
-    extracted = cleaning.extract_numbers(_listings(spark, data_dir))
+    extracted = cleaning.extract_numbers(read_listings(spark, data_dir))
     return extracted.select(*ROW_ID, *LISTINGS.unit_columns)
 
 
@@ -89,14 +76,14 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that cleaning drops, with the critical values each one lacks."""
-    return cleaning.incomplete_rows(_listings(spark, data_dir))
+    return cleaning.incomplete_rows(read_listings(spark, data_dir))
 
 
 # --- partner CSV feed -----------------------------------------------------------------
 
 def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text records of the delivered partner CSV lines."""
-    return feed_source.scan_records(_feed(spark, data_dir), FEED_RECORD_FIELDS)
+    return feed_source.scan_records(read_feed(spark, data_dir), FEED_RECORD_FIELDS)
 
 
 def coerce_feed_integers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,17 +93,17 @@ def coerce_feed_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner CSV lines turned into cleaned, typed listing rows."""
-    return feed.clean_feed(_feed(spark, data_dir))
+    return feed.clean_feed(read_feed(spark, data_dir))
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, blank and header lines, records, ragged and clean records."""
-    return feed.feed_file_quality(_feed(spark, data_dir))
+    return feed.feed_file_quality(read_feed(spark, data_dir))
 
 
 def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the price model on the partner CSV lines."""
-    cleaned = training.model_columns(feed.clean_feed(_feed(spark, data_dir))).persist()
+    cleaned = training.model_columns(feed.clean_feed(read_feed(spark, data_dir))).persist()
     run, scored = training.train_on_cleaned(cleaned)
     scored.unpersist()
     cleaned.unpersist()
@@ -137,7 +124,7 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality findings on the requests, unit texts read as numbers."""
-    return quality.validate(cleaning.extract_numbers(_requests(spark, data_dir)))
+    return quality.validate(cleaning.extract_numbers(read_requests(spark, data_dir)))
 
 
 def missing_request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,12 +182,12 @@ def assemble_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request features from stages fitted once on the cleaned listings."""
     stages = features.fit_feature_stages(_cleaned(spark, data_dir))
-    return scoring.request_features(stages, _requests(spark, data_dir))
+    return scoring.request_features(stages, read_requests(spark, data_dir))
 
 
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request category values missing from the listings' vocabularies."""
-    return scoring.unseen_categories(_cleaned(spark, data_dir), _requests(spark, data_dir))
+    return scoring.unseen_categories(_cleaned(spark, data_dir), read_requests(spark, data_dir))
 
 
 # --- the price model ------------------------------------------------------------------
@@ -237,20 +224,20 @@ def listing_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a random 80% of the cleaned listings and report test RMSE and R²."""
-    return training.train_and_evaluate(_listings(spark, data_dir)).result(spark)
+    return training.train_and_evaluate(read_listings(spark, data_dir)).result(spark)
 
 
 def train_and_evaluate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate with the listing-number split: the same listings land on the
     test side however the data is laid out, so the metrics can be reproduced."""
-    return training.train_and_evaluate(_listings(spark, data_dir), split_key=LISTINGS.key).result(spark)
+    return training.train_and_evaluate(read_listings(spark, data_dir), split_key=LISTINGS.key).result(spark)
 
 
 def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete profiled training run; side reports and model land in the shared folder."""
     base = workspace.new_folder(spark, "full_training_run")
     run = training.full_training_run(
-        _listings(spark, data_dir), model_path=f"{base}/model", reports_dir=f"{base}/reports",
+        read_listings(spark, data_dir), model_path=f"{base}/model", reports_dir=f"{base}/reports",
     )
     return run.summary
 
@@ -258,7 +245,7 @@ def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the price model (replacing an earlier one), reload it and rescore listings."""
     path = f"{workspace.new_folder(spark, 'model_roundtrip')}/model"
-    raw = _listings(spark, data_dir)
+    raw = read_listings(spark, data_dir)
     model = scoring.fit_price_model(raw)
     save_model(model, path)
     reloaded = scoring.roundtrip(model, path)
@@ -268,14 +255,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_save_price_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the price model on the listings and save it; returns its path."""
     path = f"{workspace.new_folder(spark, 'price_model')}/model"
-    save_model(scoring.fit_price_model(_listings(spark, data_dir)), path)
+    save_model(scoring.fit_price_model(read_listings(spark, data_dir)), path)
     return path
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every request with the saved price model."""
     model = load_model(fit_and_save_price_model(spark, data_dir))
-    return scoring.score_requests(model, _requests(spark, data_dir))
+    return scoring.score_requests(model, read_requests(spark, data_dir))
 
 
 # --- reference SQL (DuckDB) of the jobs above whose results are exact -------------------

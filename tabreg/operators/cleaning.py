@@ -42,9 +42,17 @@ def incomplete_condition(df: DataFrame, spec: ListingSpec = LISTINGS):
 
 
 def drop_incomplete(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
-    """Drop rows with a NULL or NaN in any critical column present."""
-    present = [c for c in spec.critical_columns if c in df.columns]
-    return df.dropna(how="any", subset=present) if present else df
+    """Drop rows with a NULL or NaN in any critical column present.
+
+    Written as a conjunction of per-column tests (the same rows ``dropna`` drops), so
+    the tests on stored columns reach the Parquet scan as pushed ``IsNotNull`` filters.
+    """
+    types = _types(df)
+    keep = F.lit(True)
+    for c in spec.critical_columns:
+        if c in types:
+            keep = keep & ~is_missing(F.col(c), types[c])
+    return df.where(keep)
 
 
 def coerce_integers(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:

@@ -141,3 +141,14 @@ def test_read_files_round_trip(spark, scratch):
     assert [(r["listing_id"], r["car_name"], r["year"]) for r in records] == [("1", "A, B", "2015"), ("2", "C", None)]
     typed = read_csv(spark, path, FEED_RECORD_SCHEMA).orderBy("listing_id").collect()
     assert [(r["listing_id"], r["car_name"], r["year"]) for r in typed] == [("1", "A, B", "2015"), ("2", "C", None)]
+
+
+@pytest.mark.parametrize("line,header", [
+    ("listing_id,car_name", True), ('"listing_id",car_name', True), ("listing_id", True),
+    ("listing_ids,car_name", False), (" listing_id,x", False), ("1,listing_id", False),
+])
+def test_header_lines(spark, line, header):
+    from pyspark.sql import functions as F
+    from tabreg.sources.feed import is_header
+    df = spark.createDataFrame([(line,)], "l string")
+    assert df.select(is_header(F.col("l"))).first()[0] is header

@@ -110,7 +110,7 @@ def test_saved_model_rescoring_is_identical(spark, fitted, scratch):
     assert before == after
 
 
-def test_model_on_reference_sized_sample(spark):
+def test_model_on_ten_row_sample(spark):
     cleaned = clean(spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA))
     stages = fit_feature_stages(cleaned)
     model = fit_regression(assemble(cleaned, stages))
