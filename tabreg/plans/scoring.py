@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabreg.operators.cleaning import clean, extract_numbers
 from tabreg.operators.features import (
@@ -75,10 +74,6 @@ def score_listings(model: PipelineModel, raw_listings: DataFrame, spec: ListingS
     return model.transform(clean(raw_listings, spec)).select(*keep, spec.prediction_column)
 
 
-def with_label(scored: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
-    return scored.where(F.col(spec.label).isNotNull())
-
-
 # Reference SQL (DuckDB) of `request_features` over views `vocab` (the listings'
 # vocabulary) and `score_requests`.
 REQUEST_FEATURES_SQL = """
