@@ -103,7 +103,7 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the price model on the partner CSV lines."""
-    cleaned = training.model_columns(feed.clean_feed(read_feed(spark, data_dir))).persist()
+    cleaned = training.persist_for_reuse(training.model_columns(feed.clean_feed(read_feed(spark, data_dir))))
     run, scored = training.train_on_cleaned(cleaned)
     scored.unpersist()
     cleaned.unpersist()

@@ -103,11 +103,34 @@ def validate(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
     )
 
 
+_INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _integral_mean_stddev(c: Column) -> tuple[Column, Column]:
+    """Mean and sample standard deviation of an integer column from exact decimal sums.
+
+    Floating-point accumulation loses digits on large values with a small spread (such
+    as listing numbers near 10^12). Sums of the values and their squares are exact in
+    DECIMAL(38,0) (a BIGINT squared fits); if a sum or the variance numerator would
+    overflow, the floating-point aggregate is used instead.
+    """
+    d = c.cast("decimal(38,0)")
+    n = F.count(c)
+    n_dec = n.cast("decimal(38,0)")
+    s1 = F.try_sum(d)
+    s2 = F.try_sum(d * d)
+    numerator = F.try_subtract(F.try_multiply(n_dec, s2), F.try_multiply(s1, s1))
+    mean = F.coalesce(s1.cast("double") / n.cast("double"), F.avg(c.cast("double")))
+    exact_sd = F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double"))
+    stddev = F.when(n > 1, F.coalesce(exact_sd, F.stddev_samp(c.cast("double"))))
+    return mean, stddev
+
+
 def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.TimestampNTZType, T.DateType)) -> DataFrame:
     """Typed summary statistics, one row per column, from one aggregation.
 
     Number columns: ``n``, mean, sample standard deviation (NULL below two
-    values), min and max as DOUBLE. Text columns: ``n`` and the smallest and
+    values), min and max as DOUBLE; integer columns are summed exactly. Text columns: ``n`` and the smallest and
     largest values by code point (``min_text``, ``max_text``).
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, exclude_types)]
@@ -118,7 +141,11 @@ def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.Timestamp
         aggs.append(F.count(c).alias(f"n_{i}"))
         if isinstance(f.dataType, _NUMBER_TYPES):
             x = c.cast("double")
-            aggs += [F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"sd_{i}"),
+            if isinstance(f.dataType, _INTEGRAL_TYPES):
+                mean, sd = _integral_mean_stddev(c)
+            else:
+                mean, sd = F.avg(x), F.stddev_samp(x)
+            aggs += [mean.alias(f"mean_{i}"), sd.alias(f"sd_{i}"),
                      F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}")]
             rows.append(F.struct(
                 F.lit(f.name).alias("column_name"), F.col(f"n_{i}").alias("n"),
@@ -261,26 +288,28 @@ FROM (DESCRIBE car_listings)
 """
 
 # Reference SQL (DuckDB) of `describe` over the cleaned listings, given as view `clean`.
-DESCRIBE_SQL = """
-SELECT * FROM (
-  SELECT 'listing_id' AS column_name, count(listing_id) AS n, avg(listing_id) AS mean,
-         stddev_samp(listing_id) AS stddev, CAST(min(listing_id) AS DOUBLE) AS min,
-         CAST(max(listing_id) AS DOUBLE) AS max, NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM clean
-  UNION ALL SELECT 'car_name', count(car_name), NULL, NULL, NULL, NULL, min(car_name), max(car_name) FROM clean
-  UNION ALL SELECT 'year', count(year), avg(year), stddev_samp(year), min(year), max(year), NULL, NULL FROM clean
-  UNION ALL SELECT 'selling_price', count(selling_price), avg(selling_price), stddev_samp(selling_price),
-         min(selling_price), max(selling_price), NULL, NULL FROM clean
-  UNION ALL SELECT 'km_driven', count(km_driven), avg(km_driven), stddev_samp(km_driven),
-         min(km_driven), max(km_driven), NULL, NULL FROM clean
-  UNION ALL SELECT 'fuel', count(fuel), NULL, NULL, NULL, NULL, min(fuel), max(fuel) FROM clean
-  UNION ALL SELECT 'seller_type', count(seller_type), NULL, NULL, NULL, NULL, min(seller_type), max(seller_type) FROM clean
-  UNION ALL SELECT 'transmission', count(transmission), NULL, NULL, NULL, NULL, min(transmission), max(transmission) FROM clean
-  UNION ALL SELECT 'owner', count(owner), NULL, NULL, NULL, NULL, min(owner), max(owner) FROM clean
-  UNION ALL SELECT 'mileage', count(mileage), avg(mileage), stddev_samp(mileage), min(mileage), max(mileage), NULL, NULL FROM clean
-  UNION ALL SELECT 'engine', count(engine), avg(engine), stddev_samp(engine), min(engine), max(engine), NULL, NULL FROM clean
-  UNION ALL SELECT 'max_power', count(max_power), avg(max_power), stddev_samp(max_power),
-         min(max_power), max(max_power), NULL, NULL FROM clean
-  UNION ALL SELECT 'seats', count(seats), avg(seats), stddev_samp(seats), min(seats), max(seats), NULL, NULL FROM clean
-  UNION ALL SELECT 'source_file', count(source_file), NULL, NULL, NULL, NULL, min(source_file), max(source_file) FROM clean
+# Integer columns get their sample variance from exact 128-bit sums, so the reference is
+# not limited by floating-point cancellation on large values such as listing numbers.
+def _exact_stddev(c: str) -> str:
+    return (f"CASE WHEN count({c}) > 1 THEN sqrt(CAST(count({c}) * sum(CAST({c} AS HUGEINT) * CAST({c} AS HUGEINT))"
+            f" - sum(CAST({c} AS HUGEINT)) * sum(CAST({c} AS HUGEINT)) AS DOUBLE) / (count({c}) * (count({c}) - 1))) END")
+
+
+def _number_row(c: str, exact: bool) -> str:
+    sd = _exact_stddev(c) if exact else f"stddev_samp({c})"
+    return (f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, {sd} AS stddev, "
+            f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, "
+            f"NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM clean")
+
+
+def _text_row(c: str) -> str:
+    return (f"SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, min({c}), max({c}) FROM clean")
+
+
+DESCRIBE_SQL = "\nUNION ALL ".join(
+    [_number_row("listing_id", True), _text_row("car_name")]
+    + [_number_row(c, True) for c in ("year", "selling_price", "km_driven")]
+    + [_text_row(c) for c in ("fuel", "seller_type", "transmission", "owner")]
+    + [_number_row(c, False) for c in ("mileage", "engine", "max_power")]
+    + [_number_row("seats", True), _text_row("source_file")]
 )
-"""

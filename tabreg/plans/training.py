@@ -10,6 +10,7 @@ executor is lost) gets the same sides. Only aggregates reach the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -72,6 +73,21 @@ class TrainedRun:
         return spark.createDataFrame([row], RESULT_SCHEMA)
 
 
+def persist_for_reuse(df: DataFrame) -> DataFrame:
+    """Persist a table that several passes will read, spread over the cluster's cores.
+
+    A small input stored as one row group scans as one task, and every later pass
+    over its cache would then run on one core. Such a table is redistributed once
+    before caching. A large input already has more partitions than cores and is
+    cached as it is, with no extra shuffle. The round-robin exchange is
+    deterministic, so a recomputed block holds the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist()
+
+
 def model_columns(df: DataFrame, spec: ListingSpec = LISTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the columns a training run reads (plus ``keep``), so caches stay narrow."""
     wanted = [*keep, *spec.required_columns]
@@ -119,13 +135,32 @@ def train_and_evaluate(raw: DataFrame, spec: ListingSpec = LISTINGS,
     rows, split (at random, or by ``split_key``), fit the elastic-net model on
     train rows and evaluate it on test rows."""
     keep = (split_key,) if split_key else ()
-    cleaned = model_columns(clean(raw, spec), spec, keep).persist()
+    cleaned = persist_for_reuse(model_columns(clean(raw, spec), spec, keep))
     run, scored = train_on_cleaned(cleaned, spec, params, split, split_key=split_key)
     scored.unpersist()
     cleaned.unpersist()
     return run
 
 
+def write_reports(reports: dict[str, DataFrame], reports_dir: str, threads: int = 4) -> dict[str, DataFrame]:
+    """Write each report as Parquet below ``reports_dir`` and return them read back.
+
+    The reports are independent Spark jobs, so they are submitted from a few driver
+    threads at once and share the cluster instead of queueing one by one.
+    """
+    base = reports_dir.rstrip("/")
+    spark = next(iter(reports.values())).sparkSession
+
+    def write(item):
+        name, frame = item
+        frame.write.mode("overwrite").parquet(f"{base}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        written = list(pool.map(write, reports.items()))
+    return {name: spark.read.parquet(f"{base}/{name}") for name in written}
+
+
 @dataclass
 class FullRun:
     """The notebook run's summary row and its side reports."""
@@ -148,7 +183,7 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     """
     spark = raw.sparkSession
     raw_profile = row_count(raw).first()
-    cleaned = clean(raw, spec).persist()
+    cleaned = persist_for_reuse(clean(raw, spec))
     reports: dict[str, DataFrame] = {
         "raw_count": row_count(raw),
         "raw_schema": schema_report(raw),
@@ -161,10 +196,7 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     reports["coefficients"] = coefficient_report(spark, run.regression, spec)
     reports["test_errors"] = prediction_errors(scored.where(F.col("side") == "test"), spec, keep=row_id)
     if reports_dir:
-        base = reports_dir.rstrip("/")
-        for name, frame in list(reports.items()):
-            frame.write.mode("overwrite").parquet(f"{base}/{name}")
-            reports[name] = spark.read.parquet(f"{base}/{name}")
+        reports = write_reports(reports, reports_dir)
     save_model(run.model, model_path)
     scored.unpersist()
     cleaned.unpersist()

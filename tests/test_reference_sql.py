@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, multiset
+from conftest import duck, same_rows
 from tabreg import jobs
 
 CASES = {
@@ -33,11 +33,11 @@ CASES = {
 def test_job_equals_reference_sql(spark, data_root, tables, case):
     job, sql = CASES[case]
     folder = f"{data_root}/{tables}"
-    assert multiset(job(spark, folder).collect()) == multiset(duck(folder).execute(sql).fetchall())
+    assert same_rows(job(spark, folder).collect(), duck(folder).execute(sql).fetchall())
 
 
 def test_daily_counts_equal_reference_sql(spark, odd_dir):
     from tabreg.sources.tables import read_listings
     from tabreg.streaming.listings import daily_counts
     got = daily_counts(read_listings(spark, odd_dir)).collect()
-    assert multiset(got) == multiset(duck(odd_dir).execute(jobs.DAILY_QUALITY_SQL).fetchall())
+    assert same_rows(got, duck(odd_dir).execute(jobs.DAILY_QUALITY_SQL).fetchall())
