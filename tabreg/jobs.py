@@ -17,7 +17,7 @@ from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.staging import stage_table
 from tabreg.sources.tables import read_feed, read_listings, read_requests
-from tabreg.streaming.listings import DAILY_QUALITY_SQL as DAILY_QUALITY_SQL
+from tabreg.streaming import listings as listing_streams
 from tabreg.spec import FEED_RECORD_FIELDS, LISTINGS
 
 LISTING_TEXT_COLUMNS = (
@@ -103,9 +103,10 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the price model on the partner CSV lines."""
-    cleaned = training.persist_for_reuse(training.model_columns(feed.clean_feed(read_feed(spark, data_dir))))
-    run, scored = training.train_on_cleaned(cleaned)
-    scored.unpersist()
+    cleaned = training.model_columns(feed.clean_feed(read_feed(spark, data_dir)))
+    cleaned = training.persist_for_reuse(splits.add_split_draw(cleaned, column=training.DRAW))
+    run, _ = training.train_on_cleaned(cleaned, draw=training.DRAW)
+    run.release()
     cleaned.unpersist()
     return run.result(spark)
 
@@ -200,8 +201,8 @@ def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The fit caches its own input while it runs; scoring is a second narrow pass.
     assembled, _ = _assembled(spark, data_dir)
-    assembled = assembled.persist()
     model = regression.fit_regression(assembled)
     return regression.predict(assembled, model)
 
@@ -304,3 +305,4 @@ FEED_RECORDS_SQL = feed_source.CSV_SCAN_SQL
 FEED_INTEGERS_SQL = _with(_RECORDS, feed.COERCE_INTEGERS_SQL)
 CLEAN_FEED_LISTINGS_SQL = _with(_RECORDS, feed.CLEAN_FEED_SQL)
 FEED_FILE_QUALITY_SQL = feed.FEED_FILE_QUALITY_SQL
+DAILY_QUALITY_SQL = listing_streams.DAILY_QUALITY_SQL

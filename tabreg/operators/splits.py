@@ -34,9 +34,26 @@ def key_side(key: Column, params: SplitParams = SPLIT) -> Column:
         .otherwise(F.lit("train"))
 
 
-def split_random(df: DataFrame, params: SplitParams = SPLIT, side: str = "side") -> DataFrame:
-    """Each row, copies separately, goes to test with probability ``test_fraction``."""
-    return df.withColumn(side, random_side(params))
+def add_split_draw(df: DataFrame, params: SplitParams = SPLIT, column: str = "split_draw") -> DataFrame:
+    """Attach each row's uniform draw for a later random split.
+
+    Draw before any shuffle: the draw then travels with its row through exchanges
+    and caches, so a recomputed partition assigns every row the same side.
+    """
+    return df.withColumn(column, F.rand(params.seed))
+
+
+def split_random(df: DataFrame, params: SplitParams = SPLIT, side: str = "side",
+                 draw: str | None = None) -> DataFrame:
+    """Each row, copies separately, goes to test with probability ``test_fraction``.
+
+    ``draw`` names a column made by :func:`add_split_draw`; without it the rows are
+    drawn here, which is only stable when no shuffle precedes this step.
+    """
+    if draw is None:
+        return df.withColumn(side, random_side(params))
+    is_train = F.col(draw) < F.lit(1.0 - params.test_fraction)
+    return df.withColumn(side, F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
 def split_by_key(df: DataFrame, key: str, params: SplitParams = SPLIT, side: str = "side") -> DataFrame:

@@ -24,7 +24,7 @@ from tabreg.operators.quality import describe, null_profile, preview, row_count,
 from tabreg.operators.regression import (
     coefficient_report, fit_regression, metric_columns, prediction_errors, price_model,
 )
-from tabreg.operators.splits import split_by_key, split_random
+from tabreg.operators.splits import add_split_draw, split_by_key, split_random
 from tabreg.sources.models import save_model
 from tabreg.spec import LISTINGS, PRICE_MODEL, SPLIT, ListingSpec, RegressionParams, SplitParams
 
@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 STOPPING_CHECKS = ("empty", "missing_column")
 
+# Column holding each cleaned row's random draw for the train/test split.
+DRAW = "split_draw"
+
 RESULT_SCHEMA = "clean_rows BIGINT, train_rows BIGINT, test_rows BIGINT, rmse DOUBLE, r2 DOUBLE"
 
 
@@ -63,11 +66,18 @@ class TrainedRun:
     stages: PipelineModel
     regression: LinearRegressionModel
     findings: list = field(default_factory=list)
+    cached: DataFrame | None = None
 
     @property
     def model(self) -> PipelineModel:
         return price_model(self.stages, self.regression)
 
+    def release(self) -> None:
+        """Drop the cached split rows once nothing reads the scored rows any more."""
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
+
     def result(self, spark: SparkSession) -> DataFrame:
         row = (self.clean_rows, self.train_rows, self.test_rows, self.rmse, self.r2)
         return spark.createDataFrame([row], RESULT_SCHEMA)
@@ -98,20 +108,26 @@ def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
                      params: RegressionParams = PRICE_MODEL,
                      split: SplitParams = SPLIT,
                      keep: tuple[str, ...] = (),
-                     split_key: str | None = None) -> tuple[TrainedRun, DataFrame]:
+                     split_key: str | None = None,
+                     draw: str | None = None) -> tuple[TrainedRun, DataFrame]:
     """Train and evaluate on cleaned rows; returns the run and the scored split rows.
 
     Persist ``cleaned`` first when it is expensive to recompute: it is read by the
     report, the vocabulary and the assembly. The scored rows (persisted) carry
-    ``keep``, the label, ``side`` and ``prediction``; release them with
-    ``unpersist()`` when done. With ``split_key`` the split hashes that column
-    instead of drawing at random, so the sides do not depend on the data layout.
+    ``keep``, the label, ``side`` and ``prediction``; they read a cache that
+    ``run.release()`` drops when they are no longer needed. With ``split_key`` the
+    split hashes that column, so the sides do not depend on the data layout;
+    otherwise ``draw`` names the per-row draw made by :func:`add_split_draw`
+    before any shuffle.
     """
     findings = checked_report(cleaned, spec)
     clean_rows = findings[0]["total_rows"] if findings else cleaned.count()
     stages = fit_feature_stages(cleaned, spec)
     assembled = assemble(cleaned, stages).where(F.col(spec.label).isNotNull())
-    sided = split_by_key(assembled, split_key, split) if split_key else split_random(assembled, split)
+    if split_key:
+        sided = split_by_key(assembled, split_key, split)
+    else:
+        sided = split_random(assembled, split, draw=draw)
     sided = sided.select(*keep, spec.label, spec.features_column, "side").persist()
     regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
     scored = regression.transform(sided)
@@ -123,7 +139,7 @@ def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
     run = TrainedRun(
         clean_rows=clean_rows, train_rows=stats["train_rows"], test_rows=stats["n"],
         rmse=stats["rmse"], r2=stats["r2"], stages=stages, regression=regression,
-        findings=findings,
+        findings=findings, cached=sided,
     )
     return run, scored
 
@@ -135,9 +151,13 @@ def train_and_evaluate(raw: DataFrame, spec: ListingSpec = LISTINGS,
     rows, split (at random, or by ``split_key``), fit the elastic-net model on
     train rows and evaluate it on test rows."""
     keep = (split_key,) if split_key else ()
-    cleaned = persist_for_reuse(model_columns(clean(raw, spec), spec, keep))
-    run, scored = train_on_cleaned(cleaned, spec, params, split, split_key=split_key)
-    scored.unpersist()
+    cleaned = model_columns(clean(raw, spec), spec, keep)
+    if not split_key:
+        cleaned = add_split_draw(cleaned, split, DRAW)
+    cleaned = persist_for_reuse(cleaned)
+    run, _ = train_on_cleaned(cleaned, spec, params, split, split_key=split_key,
+                              draw=None if split_key else DRAW)
+    run.release()
     cleaned.unpersist()
     return run
 
@@ -183,22 +203,22 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     """
     spark = raw.sparkSession
     raw_profile = row_count(raw).first()
-    cleaned = persist_for_reuse(clean(raw, spec))
+    cleaned = persist_for_reuse(add_split_draw(clean(raw, spec), split, DRAW))
     reports: dict[str, DataFrame] = {
         "raw_count": row_count(raw),
         "raw_schema": schema_report(raw),
         "raw_preview": preview(raw, 10),
-        "clean_describe": describe(cleaned),
+        "clean_describe": describe(cleaned.drop(DRAW)),
         "clean_nulls": null_profile(cleaned, spec),
     }
     row_id = tuple(c for c in ("listing_id", "ingested_at", "car_name") if c in cleaned.columns)
-    run, scored = train_on_cleaned(cleaned, spec, params, split, keep=row_id)
+    run, scored = train_on_cleaned(cleaned, spec, params, split, keep=row_id, draw=DRAW)
     reports["coefficients"] = coefficient_report(spark, run.regression, spec)
     reports["test_errors"] = prediction_errors(scored.where(F.col("side") == "test"), spec, keep=row_id)
     if reports_dir:
         reports = write_reports(reports, reports_dir)
     save_model(run.model, model_path)
-    scored.unpersist()
+    run.release()
     cleaned.unpersist()
     summary = spark.createDataFrame(
         [(raw_profile["rows"], run.clean_rows, len(spec.feature_columns), run.train_rows,

@@ -65,3 +65,11 @@ def test_quantiles_rank_condition(spark, odd_dir):
 def test_quantiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert [r["value"] for r in approx_quantiles(df, ("x",)).collect()] == [None, None, None]
+
+
+def test_drawn_split_survives_a_reshuffle(spark, odd_dir):
+    from tabreg.operators.splits import add_split_draw
+    drawn = add_split_draw(clean(read_listings(spark, odd_dir))).persist()
+    a = split_random(drawn, draw="split_draw").select("listing_id", "ingested_at", "side")
+    b = split_random(drawn.repartition(11), draw="split_draw").select("listing_id", "ingested_at", "side")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
