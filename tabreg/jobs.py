@@ -201,10 +201,20 @@ def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The fit caches its own input while it runs; scoring is a second narrow pass.
-    assembled, _ = _assembled(spark, data_dir)
+    """Fit on all assembled listings and score them, written to the shared folder.
+
+    The cleaned rows are cached for the vocabulary, the fit and the scoring, then
+    released once the scored rows are written; the result reads the written rows.
+    """
+    keep = (*ROW_ID, "car_name")
+    cleaned = training.persist_for_reuse(training.model_columns(_cleaned(spark, data_dir), keep=keep))
+    assembled = features.assemble(cleaned, features.fit_feature_stages(cleaned))
     model = regression.fit_regression(assembled)
-    return regression.predict(assembled, model)
+    scored = regression.predict(assembled, model).select(*keep, LISTINGS.label, LISTINGS.prediction_column)
+    path = workspace.new_folder(spark, "scored_listings")
+    scored.write.parquet(path)
+    cleaned.unpersist()
+    return spark.read.parquet(path)
 
 
 def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,25 +56,27 @@ def category_vocabulary(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFram
 
 def vocabulary_labels(vocabulary: DataFrame, columns: tuple[str, ...],
                       max_vocabulary: int = MAX_VOCABULARY) -> list[list[str]]:
-    """Collect each column's values in index order, refusing unbounded vocabularies."""
-    rows = (
-        vocabulary.select("column_name", "value", "idx")
-        .limit(max_vocabulary * max(len(columns), 1) + 1)
-        .collect()
-    )
+    """Collect each column's values in index order, refusing unbounded vocabularies.
+
+    The vocabulary is checked for size before anything is collected: a column with
+    more than ``max_vocabulary`` values raises instead of filling the driver.
+    """
+    vocabulary = vocabulary.select("column_name", "value", "idx", "size").persist()
+    sizes = {r["column_name"]: r["size"] for r in vocabulary.groupBy("column_name").agg(
+        F.max("size").alias("size")).collect()}
+    too_large = sorted(c for c, n in sizes.items() if n > max_vocabulary)
+    if too_large:
+        vocabulary.unpersist()
+        raise ValueError(
+            f"columns {too_large} have more than {max_vocabulary} distinct values; "
+            "index them as identifiers, not categories"
+        )
+    rows = vocabulary.collect()
+    vocabulary.unpersist()
     by_column: dict[str, list[tuple[float, str]]] = defaultdict(list)
     for r in rows:
         by_column[r["column_name"]].append((r["idx"], r["value"]))
-    labels = []
-    for c in columns:
-        values = sorted(by_column.get(c, []))
-        if len(values) > max_vocabulary:
-            raise ValueError(
-                f"column {c!r} has more than {max_vocabulary} distinct values; "
-                "index it as an identifier, not a category"
-            )
-        labels.append([v for _, v in values])
-    return labels
+    return [[v for _, v in sorted(by_column.get(c, []))] for c in columns]
 
 
 def feature_stages(labels: list[list[str]], spec: ListingSpec = LISTINGS) -> PipelineModel:

@@ -103,16 +103,14 @@ def validate(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
     )
 
 
-_INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def _integral_mean_stddev(c: Column) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of an integer column from exact decimal sums.
+def _exact_mean_stddev(c: Column) -> tuple[Column, Column]:
+    """Mean and sample standard deviation of a BIGINT column from exact decimal sums.
 
     Floating-point accumulation loses digits on large values with a small spread (such
     as listing numbers near 10^12). Sums of the values and their squares are exact in
     DECIMAL(38,0) (a BIGINT squared fits); if a sum or the variance numerator would
-    overflow, the floating-point aggregate is used instead.
+    overflow, the floating-point aggregate is used instead. Narrower integer columns
+    stay exact enough in floating point and keep the faster aggregates.
     """
     d = c.cast("decimal(38,0)")
     n = F.count(c)
@@ -130,7 +128,7 @@ def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.Timestamp
     """Typed summary statistics, one row per column, from one aggregation.
 
     Number columns: ``n``, mean, sample standard deviation (NULL below two
-    values), min and max as DOUBLE; integer columns are summed exactly. Text columns: ``n`` and the smallest and
+    values), min and max as DOUBLE; BIGINT columns are summed exactly. Text columns: ``n`` and the smallest and
     largest values by code point (``min_text``, ``max_text``).
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, exclude_types)]
@@ -141,8 +139,8 @@ def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.Timestamp
         aggs.append(F.count(c).alias(f"n_{i}"))
         if isinstance(f.dataType, _NUMBER_TYPES):
             x = c.cast("double")
-            if isinstance(f.dataType, _INTEGRAL_TYPES):
-                mean, sd = _integral_mean_stddev(c)
+            if isinstance(f.dataType, T.LongType):
+                mean, sd = _exact_mean_stddev(c)
             else:
                 mean, sd = F.avg(x), F.stddev_samp(x)
             aggs += [mean.alias(f"mean_{i}"), sd.alias(f"sd_{i}"),
