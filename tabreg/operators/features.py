@@ -42,7 +42,9 @@ def category_vocabulary(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFram
     """The index of each category value: most frequent first, ties by code point.
 
     Rows ``(column_name, value, frequency, idx, size)``; ``size`` is the number of
-    values of the column and the index that NULL and unseen values receive.
+    values of the column and the index that NULL and unseen values receive. The
+    ranking window runs on the aggregated values, one task per column, so it suits
+    category columns; :func:`vocabulary_labels` refuses identifier-like ones.
     """
     freq = category_frequencies(df, spec.categorical_columns)
     order = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from tabreg.operators.cleaning import clean, extract_numbers
 from tabreg.operators.features import (
-    assemble, category_frequencies, category_vocabulary, feature_columns, fit_feature_stages,
-    without_regression,
+    assemble, category_frequencies, feature_columns, fit_feature_stages, without_regression,
 )
 from tabreg.operators.regression import fit_regression, price_model
 from tabreg.plans.training import model_columns, persist_for_reuse
@@ -56,7 +55,7 @@ def unseen_categories(cleaned_listings: DataFrame, requests: DataFrame,
     """Category values of requests that the listings' vocabularies lack, with the
     number of requests carrying each. Both sides are aggregated before the join,
     so the join sees one row per distinct value."""
-    known = category_vocabulary(cleaned_listings, spec).select("column_name", "value")
+    known = category_frequencies(cleaned_listings, spec.categorical_columns).select("column_name", "value")
     asked = category_frequencies(requests, spec.categorical_columns) \
         .withColumnRenamed("frequency", "requests")
     return asked.join(known, ["column_name", "value"], "left_anti") \
