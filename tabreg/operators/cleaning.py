@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.numbers import integer_from_value, is_missing, unit_number
+from tabreg.functions.once import with_columns_once
 from tabreg.spec import LISTINGS, ListingSpec
 
 
@@ -25,7 +26,7 @@ def extract_numbers(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
     converted and signs or thousands separators are not understood.
     """
     types = _types(df)
-    return df.withColumns({
+    return with_columns_once(df, {
         c: unit_number(F.col(c), types[c], spec.number_pattern)
         for c in spec.unit_columns if c in types
     })

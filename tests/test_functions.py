@@ -67,3 +67,16 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(utc_day(F.col("t"))).first()[0] == datetime.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_columns_computed_once_keep_order_and_filters(spark, capsys):
+    from tabreg.functions.once import with_columns_once
+    df = spark.createDataFrame([(1, "a7"), (2, None), (3, "b9")], "k int, s string")
+    out = with_columns_once(df, {"s": F.regexp_extract("s", "[0-9]", 0), "n": F.col("k") * 2})
+    assert out.columns == ["k", "s", "n"]
+    kept = out.where(F.col("s") != "").where(F.col("k") > 1)
+    assert [tuple(r) for r in kept.collect()] == [(3, "9", 6)]
+    capsys.readouterr()
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract(") == 1
