@@ -3,8 +3,9 @@
 Vocabularies are learned from one aggregation: the category columns are stacked
 into (column, value) pairs and counted with map-side partial aggregation, so a
 value that fills most of the table (a hot model or 'Manual') costs one row per
-task in the shuffle. The counts feed both the vocabulary report and an MLlib
-:class:`StringIndexerModel`, so the table is read once for both.
+task in the shuffle. The same aggregate gives the vocabulary report and the labels
+of MLlib :class:`StringIndexerModel` stages, so learning all four vocabularies
+reads the table once instead of once per column.
 """
 
 from __future__ import annotations
