@@ -244,6 +244,25 @@ def train_and_evaluate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(read_listings(spark, data_dir), split_key=LISTINGS.key).result(spark)
 
 
+def held_out_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing error report on the held-out rows of the random 80/20 training run.
+
+    The model is fitted on the train side only, so these errors show how it prices
+    listings it has not seen. The report is written to the shared folder before the
+    run's caches are released.
+    """
+    keep = (*ROW_ID, "car_name")
+    cleaned = training.model_columns(_cleaned(spark, data_dir), keep=keep)
+    cleaned = training.persist_for_reuse(splits.add_split_draw(cleaned, column=training.DRAW))
+    run, scored = training.train_on_cleaned(cleaned, keep=keep, draw=training.DRAW)
+    errors = regression.prediction_errors(scored.where(scored["side"] == "test"), keep=keep)
+    path = workspace.new_folder(spark, "held_out_errors")
+    errors.write.parquet(path)
+    run.release()
+    cleaned.unpersist()
+    return spark.read.parquet(path)
+
+
 def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete profiled training run; side reports and model land in the shared folder."""
     base = workspace.new_folder(spark, "full_training_run")

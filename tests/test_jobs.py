@@ -115,3 +115,13 @@ def test_key_split_training_is_reproducible_across_layouts(spark, small_dir):
     cleaned = clean(raw).where("seats IS NOT NULL")
     sides = split_by_key(cleaned, "listing_id").groupBy("side").count().collect()
     assert {r["side"]: r["count"] for r in sides}["test"] == a.test_rows
+
+
+def test_held_out_errors_cover_the_test_side(spark, small_dir):
+    errors = jobs.held_out_prediction_errors(spark, small_dir)
+    run = jobs.train_and_evaluate(spark, small_dir).first()
+    rows = errors.collect()
+    assert errors.columns == ["listing_id", "ingested_at", "car_name", "selling_price", "prediction", "error"]
+    assert len(rows) == run["test_rows"]
+    assert all(r["error"] == abs(r["selling_price"] - r["prediction"]) for r in rows)
+    assert all(r["prediction"] == round(r["prediction"]) for r in rows)
