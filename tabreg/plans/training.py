@@ -202,10 +202,10 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     ``model_path``.
     """
     spark = raw.sparkSession
-    raw_profile = row_count(raw).first()
+    raw_rows = row_count(raw).first()["rows"]
     cleaned = persist_for_reuse(add_split_draw(clean(raw, spec), split, DRAW))
     reports: dict[str, DataFrame] = {
-        "raw_count": row_count(raw),
+        "raw_count": spark.createDataFrame([(raw_rows, raw_rows == 0)], "rows BIGINT, is_empty BOOLEAN"),
         "raw_schema": schema_report(raw),
         "raw_preview": preview(raw, 10),
         "clean_describe": describe(cleaned.drop(DRAW)),
@@ -221,7 +221,7 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     run.release()
     cleaned.unpersist()
     summary = spark.createDataFrame(
-        [(raw_profile["rows"], run.clean_rows, len(spec.feature_columns), run.train_rows,
+        [(raw_rows, run.clean_rows, len(spec.feature_columns), run.train_rows,
           run.test_rows, run.rmse, run.r2, model_path)],
         "raw_rows BIGINT, clean_rows BIGINT, feature_count INT, train_rows BIGINT, "
         "test_rows BIGINT, rmse DOUBLE, r2 DOUBLE, model_path STRING",
