@@ -195,8 +195,7 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of the price model fitted on all assembled listings."""
-    assembled, _ = _assembled(spark, data_dir)
-    model = regression.fit_regression(assembled)
+    model = scoring.fit_price_model(read_listings(spark, data_dir)).stages[-1]
     return regression.coefficient_report(spark, model)
 
 
