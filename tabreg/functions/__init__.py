@@ -2,10 +2,11 @@
 
 from tabreg.functions.csv import drop_trailing_cr, parsed_fields, raw_fields, strip_line_ends, unquote
 from tabreg.functions.numbers import integer_from_value, is_missing, number_from_text, unit_number
+from tabreg.functions.once import with_columns_once
 from tabreg.functions.time import hours_between, utc_day
 
 __all__ = [
     "drop_trailing_cr", "parsed_fields", "raw_fields", "strip_line_ends", "unquote",
     "integer_from_value", "is_missing", "number_from_text", "unit_number",
-    "hours_between", "utc_day",
+    "hours_between", "utc_day", "with_columns_once",
 ]
