@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabreg import workspace
 from tabreg.operators import cleaning, features, feed, quality, regression, sketches, splits
 from tabreg.plans import scoring, training
+from tabreg.sources import csv_files
 from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.staging import stage_table
@@ -103,7 +104,22 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the price model on the partner CSV lines."""
-    cleaned = training.model_columns(feed.clean_feed(read_feed(spark, data_dir)))
+    return train_from_lines(read_feed(spark, data_dir))
+
+
+def train_from_feed_files(spark: SparkSession, files_path: str) -> DataFrame:
+    """Train and evaluate the price model on delivered CSV files in storage.
+
+    Each file is read as numbered lines, so header, blank and ragged lines are
+    judged exactly as in the table of lines.
+    """
+    return train_from_lines(csv_files.read_file_lines(spark, files_path))
+
+
+def train_from_lines(lines: DataFrame) -> DataFrame:
+    """Clean partner CSV lines, then train and evaluate on a random 80/20 split."""
+    spark = lines.sparkSession
+    cleaned = training.model_columns(feed.clean_feed(lines))
     cleaned = training.persist_for_reuse(splits.add_split_draw(cleaned, column=training.DRAW))
     run, _ = training.train_on_cleaned(cleaned, draw=training.DRAW)
     run.release()
