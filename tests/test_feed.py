@@ -152,3 +152,15 @@ def test_header_lines(spark, line, header):
     from tabreg.sources.feed import is_header
     df = spark.createDataFrame([(line,)], "l string")
     assert df.select(is_header(F.col("l"))).first()[0] is header
+
+
+def test_read_csv_infers_types(spark, scratch):
+    # Made-up delivery file with a header, a quoted name and a ragged last line.
+    path = f"{scratch}/typed.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('listing_id,car_name,year,mileage\n1,"Ace ""GT""",2015,20.5 kmpl\n2,Bolt,2018\n')
+    df = read_csv(spark, path)
+    types = dict(df.dtypes)
+    assert types["listing_id"] == "int" and types["year"] == "int" and types["car_name"] == "string"
+    rows = {r["listing_id"]: r for r in df.collect()}
+    assert rows[1]["car_name"] == 'Ace "GT"' and rows[2]["mileage"] is None
