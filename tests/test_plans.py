@@ -21,3 +21,13 @@ def test_plan_has_no_python_evaluation(spark, small_dir, capsys, job):
     df.explain("formatted")
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_cleaning_pushes_null_tests_and_prunes_columns(spark, small_dir, capsys):
+    capsys.readouterr()
+    jobs.validate_listings(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(year), IsNotNull(selling_price), IsNotNull(km_driven)]" in plan
+    read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "car_name" not in read_schema and "source_file" not in read_schema
+    assert plan.count("regexp_extract(") == 3
