@@ -1,6 +1,6 @@
 from pyspark.sql import types as T
 
-from conftest import duck, multiset
+from comparing import duck, multiset
 from samples import CLEAN_SAMPLE, NULL_SEATS, RAW_SCHEMA, WITH_NULLS
 from tabreg.operators.cleaning import (
     CLEAN_LISTINGS_SQL, EXTRACT_NUMBERS_SQL, INCOMPLETE_ROWS_SQL, clean, extract_numbers, incomplete_rows,

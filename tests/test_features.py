@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import duck, multiset
+from comparing import duck, multiset
 from samples import CLEAN_SAMPLE, RAW_SCHEMA
 from tabreg.operators.cleaning import CLEAN_LISTINGS_SQL, clean
 from tabreg.operators.features import (

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import duck, multiset
+from comparing import duck, multiset
 from tabreg.operators.feed import clean_feed, coerce_record_integers, feed_file_quality
 from tabreg.sources.csv_files import read_csv, read_file_lines
 from tabreg.sources.feed import scan_records

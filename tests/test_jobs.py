@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import duck, multiset
+from comparing import duck, multiset
 from tabreg import jobs
 from tabreg.operators.cleaning import CLEAN_LISTINGS_SQL, clean
 from tabreg.plans.training import DataQualityError, train_and_evaluate

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import duck, multiset
+from comparing import duck, multiset
 from samples import CLEAN_SAMPLE, NULL_SEATS, RAW_SCHEMA
 from tabreg.operators.cleaning import CLEAN_LISTINGS_SQL, clean
 from tabreg.operators.quality import (

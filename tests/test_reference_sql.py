@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, same_rows
+from comparing import duck, same_rows
 from tabreg import jobs
 
 CASES = {
