@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabreg.llm.store import stored
 
@@ -114,8 +115,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             yield batch[["conv_id", "call_id", "depth", "turn"]].assign(
                 status=[x[0] for x in out], problems=[x[1] for x in out], record=[x[2] for x in out])
 
-    schema = rows.select("conv_id", "call_id", "depth", "turn").schema.add("status", "string").add(
-        "problems", "array<string>").add("record", "string")
+    schema = T.StructType([
+        *rows.select("conv_id", "call_id", "depth", "turn").schema.fields, T.StructField("status", T.StringType()),
+        T.StructField("problems", T.ArrayType(T.StringType())), T.StructField("record", T.StringType())])
     return rows.mapInPandas(written, schema).orderBy("conv_id", F.col("depth").asc_nulls_last(), "turn", "call_id")
 
 
