@@ -185,25 +185,29 @@ def near_copies(docs: DataFrame, percent: int = 75, words_each: int = 5, id_col:
     firsts = stored(able.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first")), "near_copies")
     same = able.select("doc_id", "n_shingles", "digest").join(firsts, ["n_shingles", "digest"]).select("doc_id", "first")
     single = able.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    signed = single.select("doc_id", F.col("n_shingles").alias("n"), F.explode("signatures").alias("signature"))
+    signed = (
+        single.withColumn("size", F.struct(F.col("n_shingles").alias("n"), (F.octet_length("grams") / 8).cast("long").alias("m")))
+        .select("doc_id", "size", "signatures").select("doc_id", "size", F.explode("signatures").alias("signature")))
     hubs = signed.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "n")).alias("hub"), F.count("*").alias("members")).where("members > 1")
-    signed = stored(signed.join(hubs, "signature").select("signature", "doc_id", "n", "hub"), "near_copies")
+        F.min(F.struct("doc_id", "size")).alias("hub"), F.count("*").alias("members")).where("members > 1")
+    signed = stored(signed.join(hubs, "signature").select("signature", "doc_id", "size", "hub"), "near_copies")
 
-    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    tried = stored(signed.select(F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
+    # At most the smaller number of shingles that other documents have as well can be in both.
+    most = F.least("size_a.m", "size_b.m")
+    close = most * 100 >= (F.col("size_a.n") + F.col("size_b.n") - most) * percent
+    tried = stored(signed.select(F.col("hub.doc_id").alias("a"), F.col("hub.size").alias("size_a"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
                    .where("a <> b").where(close).select("a", "b").distinct(), "near_copies")
     links = stored(_similar(tried, sets, percent), "near_copies")
     groups = components(links)
 
-    labelled = stored(signed.select("signature", "doc_id", "n").join(groups, F.col("doc_id") == F.col("node"), "left")
-                      .select("signature", "doc_id", "n", F.coalesce("component", "doc_id").alias("label")), "near_copies")
+    labelled = stored(signed.select("signature", "doc_id", "size").join(groups, F.col("doc_id") == F.col("node"), "left")
+                      .select("signature", "doc_id", "size", F.coalesce("component", "doc_id").alias("label")), "near_copies")
     main = (labelled.groupBy("signature", "label").agg(F.count("*").alias("members")).groupBy("signature")
             .agg(F.max(F.struct("members", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
             .select("signature", F.col("main.label").alias("main")))
     open_rows = labelled.join(main, "signature")
-    left = open_rows.where("label <> main").select("signature", F.col("doc_id").alias("x"), F.col("n").alias("n_a"), F.col("label").alias("label_x"))
-    right = open_rows.select("signature", F.col("doc_id").alias("y"), F.col("n").alias("n_b"), F.col("label").alias("label_y"))
+    left = open_rows.where("label <> main").select("signature", F.col("doc_id").alias("x"), F.col("size").alias("size_a"), F.col("label").alias("label_x"))
+    right = open_rows.select("signature", F.col("doc_id").alias("y"), F.col("size").alias("size_b"), F.col("label").alias("label_y"))
     rest = (left.join(right, "signature").where("label_x <> label_y").where(close)
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
