@@ -17,7 +17,7 @@ from tabreg.sources import csv_files
 from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.staging import stage_table
-from tabreg.sources.tables import read_feed, read_listings, read_requests
+from tabreg.sources.tables import read_feed, read_listings, read_requests, read_stored
 from tabreg.streaming import listings as listing_streams
 from tabreg.spec import FEED_RECORD_FIELDS, LISTINGS
 
@@ -37,7 +37,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored schema of the raw listings."""
-    return quality.schema_report(read_listings(spark, data_dir))
+    return quality.schema_report(read_stored(spark, data_dir, "car_listings"))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +110,22 @@ def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_feed_files(spark: SparkSession, files_path: str) -> DataFrame:
     """Train and evaluate the price model on delivered CSV files in storage.
 
-    Each file is read as numbered lines, so header, blank and ragged lines are
-    judged exactly as in the table of lines.
+    Files are read as lines, several tasks to a large one, so header, blank and ragged
+    lines are judged exactly as in the table of lines.
     """
-    return train_from_lines(csv_files.read_file_lines(spark, files_path))
+    return train_from_lines(csv_files.read_lines(spark, files_path))
 
 
 def train_from_lines(lines: DataFrame) -> DataFrame:
     """Clean partner CSV lines, then train and evaluate on a random 80/20 split."""
     spark = lines.sparkSession
     cleaned = training.model_columns(feed.clean_feed(lines))
-    cleaned = training.persist_for_reuse(splits.add_split_draw(cleaned, column=training.DRAW))
-    run, _ = training.train_on_cleaned(cleaned, draw=training.DRAW)
-    run.release()
-    cleaned.unpersist()
+    cleaned = splits.add_split_draw(cleaned, column=training.DRAW).persist()
+    try:
+        run, _ = training.train_on_cleaned(cleaned, draw=training.DRAW)
+        run.release()
+    finally:
+        cleaned.unpersist()
     return run.result(spark)
 
 
@@ -216,20 +218,12 @@ def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on all assembled listings and score them, written to the shared folder.
-
-    The cleaned rows are cached for the vocabulary, the fit and the scoring, then
-    released once the scored rows are written; the result reads the written rows.
-    """
+    """Fit on all assembled listings; the result scores them as it is read."""
     keep = (*ROW_ID, "car_name")
-    cleaned = training.persist_for_reuse(training.model_columns(_cleaned(spark, data_dir), keep=keep))
-    assembled = features.assemble(cleaned, features.fit_feature_stages(cleaned))
-    model = regression.fit_regression(assembled)
-    scored = regression.predict(assembled, model).select(*keep, LISTINGS.label, LISTINGS.prediction_column)
-    path = workspace.new_folder(spark, "scored_listings")
-    scored.write.parquet(path)
-    cleaned.unpersist()
-    return spark.read.parquet(path)
+    model = scoring.fit_price_model(read_listings(spark, data_dir))
+    cleaned = training.model_columns(_cleaned(spark, data_dir), keep=keep)
+    assembled = features.assemble(cleaned, features.without_regression(model))
+    return regression.predict(assembled, model.stages[-1]).select(*keep, LISTINGS.label, LISTINGS.prediction_column)
 
 
 def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +262,7 @@ def held_out_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keep = (*ROW_ID, "car_name")
     cleaned = training.model_columns(_cleaned(spark, data_dir), keep=keep)
-    cleaned = training.persist_for_reuse(splits.add_split_draw(cleaned, column=training.DRAW))
+    cleaned = splits.add_split_draw(cleaned, column=training.DRAW).persist()
     run, scored = training.train_on_cleaned(cleaned, keep=keep, draw=training.DRAW)
     errors = regression.prediction_errors(scored.where(scored["side"] == "test"), keep=keep)
     path = workspace.new_folder(spark, "held_out_errors")

@@ -103,33 +103,12 @@ def validate(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
     )
 
 
-def _exact_mean_stddev(c: Column) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of a BIGINT column from exact decimal sums.
-
-    Floating-point accumulation loses digits on large values with a small spread (such
-    as listing numbers near 10^12). Sums of the values and their squares are exact in
-    DECIMAL(38,0) (a BIGINT squared fits); if a sum or the variance numerator would
-    overflow, the floating-point aggregate is used instead. Narrower integer columns
-    stay exact enough in floating point and keep the faster aggregates.
-    """
-    d = c.cast("decimal(38,0)")
-    n = F.count(c)
-    n_dec = n.cast("decimal(38,0)")
-    s1 = F.try_sum(d)
-    s2 = F.try_sum(d * d)
-    numerator = F.try_subtract(F.try_multiply(n_dec, s2), F.try_multiply(s1, s1))
-    mean = F.coalesce(s1.cast("double") / n.cast("double"), F.avg(c.cast("double")))
-    exact_sd = F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double"))
-    stddev = F.when(n > 1, F.coalesce(exact_sd, F.stddev_samp(c.cast("double"))))
-    return mean, stddev
-
-
 def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.TimestampNTZType, T.DateType)) -> DataFrame:
     """Typed summary statistics, one row per column, from one aggregation.
 
     Number columns: ``n``, mean, sample standard deviation (NULL below two
-    values), min and max as DOUBLE; BIGINT columns are summed exactly. Text columns: ``n`` and the smallest and
-    largest values by code point (``min_text``, ``max_text``).
+    values), min and max as DOUBLE. Text columns: ``n`` and the smallest and largest
+    values by code point (``min_text``, ``max_text``).
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, exclude_types)]
     aggs = []
@@ -139,11 +118,7 @@ def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.Timestamp
         aggs.append(F.count(c).alias(f"n_{i}"))
         if isinstance(f.dataType, _NUMBER_TYPES):
             x = c.cast("double")
-            if isinstance(f.dataType, T.LongType):
-                mean, sd = _exact_mean_stddev(c)
-            else:
-                mean, sd = F.avg(x), F.stddev_samp(x)
-            aggs += [mean.alias(f"mean_{i}"), sd.alias(f"sd_{i}"),
+            aggs += [F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"sd_{i}"),
                      F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}")]
             rows.append(F.struct(
                 F.lit(f.name).alias("column_name"), F.col(f"n_{i}").alias("n"),

@@ -16,7 +16,7 @@ from tabreg.operators.features import (
     assemble, category_frequencies, feature_columns, fit_feature_stages, without_regression,
 )
 from tabreg.operators.regression import fit_regression, price_model
-from tabreg.plans.training import model_columns, persist_for_reuse
+from tabreg.plans.training import model_columns
 from tabreg.sources.models import load_model, save_model
 from tabreg.spec import LISTINGS, PRICE_MODEL, ListingSpec, RegressionParams
 
@@ -25,7 +25,7 @@ def fit_price_model(raw_listings: DataFrame, spec: ListingSpec = LISTINGS,
                     params: RegressionParams = PRICE_MODEL) -> PipelineModel:
     """Clean listings, learn vocabularies on all cleaned rows and fit the regression
     on all assembled rows."""
-    cleaned = persist_for_reuse(model_columns(clean(raw_listings, spec), spec))
+    cleaned = model_columns(clean(raw_listings, spec), spec).persist()
     stages = fit_feature_stages(cleaned, spec)
     regression = fit_regression(assemble(cleaned, stages), spec, params)
     cleaned.unpersist()

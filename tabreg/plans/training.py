@@ -83,21 +83,6 @@ class TrainedRun:
         return spark.createDataFrame([row], RESULT_SCHEMA)
 
 
-def persist_for_reuse(df: DataFrame) -> DataFrame:
-    """Persist a table that several passes will read, spread over the cluster's cores.
-
-    A small input stored as one row group scans as one task, and every later pass
-    over its cache would then run on one core. Such a table is redistributed once
-    before caching. A large input already has more partitions than cores and is
-    cached as it is, with no extra shuffle. The round-robin exchange is
-    deterministic, so a recomputed block holds the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist()
-
-
 def model_columns(df: DataFrame, spec: ListingSpec = LISTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the columns a training run reads (plus ``keep``), so caches stay narrow."""
     wanted = [*keep, *spec.required_columns]
@@ -154,11 +139,13 @@ def train_and_evaluate(raw: DataFrame, spec: ListingSpec = LISTINGS,
     cleaned = model_columns(clean(raw, spec), spec, keep)
     if not split_key:
         cleaned = add_split_draw(cleaned, split, DRAW)
-    cleaned = persist_for_reuse(cleaned)
-    run, _ = train_on_cleaned(cleaned, spec, params, split, split_key=split_key,
-                              draw=None if split_key else DRAW)
-    run.release()
-    cleaned.unpersist()
+    cleaned.persist()
+    try:
+        run, _ = train_on_cleaned(cleaned, spec, params, split, split_key=split_key,
+                                  draw=None if split_key else DRAW)
+        run.release()
+    finally:
+        cleaned.unpersist()
     return run
 
 
@@ -203,7 +190,7 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     """
     spark = raw.sparkSession
     raw_rows = row_count(raw).first()["rows"]
-    cleaned = persist_for_reuse(add_split_draw(clean(raw, spec), split, DRAW))
+    cleaned = add_split_draw(clean(raw, spec), split, DRAW).persist()
     reports: dict[str, DataFrame] = {
         "raw_count": spark.createDataFrame([(raw_rows, raw_rows == 0)], "rows BIGINT, is_empty BOOLEAN"),
         "raw_schema": schema_report(raw),

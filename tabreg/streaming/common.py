@@ -15,8 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``landing_dir``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files that arrive in ``landing_dir``, oldest first.
+
+    Spark skips files much older than the newest one; the age limit of a century keeps
+    late deliveries with early modification times.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing_dir)

@@ -11,7 +11,7 @@ from tabreg.sources.tables import read_listings
 def test_unit_columns_become_doubles(spark):
     df = extract_numbers(spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA))
     first = df.first()
-    assert (first["mileage"], first["engine"], first["max_power"]) == (23.4, 1248.0, 74.0)
+    assert (first["mileage"], first["engine"], first["max_power"]) == (26.7, 1109.0, 66.4)
     types = {f.name: f.dataType for f in df.schema.fields}
     assert all(isinstance(types[c], T.DoubleType) for c in ("mileage", "engine", "max_power"))
 

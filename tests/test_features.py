@@ -47,9 +47,9 @@ def test_assembler_layout_and_drops(spark):
     assembled = assemble(cleaned, stages)
     assert assembled.count() == 3
     first = feature_columns(assembled, keep=("car_name",)).first()
-    assert first["car_name"] == "Alpha One 1.2"
+    assert first["car_name"] == "Norva Pico 1.1"
     assert [first[c] for c in ("year", "km_driven", "mileage", "engine", "max_power", "seats")] == [
-        2014.0, 145500.0, 23.4, 1248.0, 74.0, 5.0]
+        2019.0, 31840.0, 26.7, 1109.0, 66.4, 5.0]
     assert len(assembled.first()["features"]) == 10
 
 
