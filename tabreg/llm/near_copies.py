@@ -188,8 +188,12 @@ def near_copies(docs: DataFrame, percent: int = 75, words_each: int = 5, id_col:
     signed = (
         single.withColumn("size", F.struct(F.col("n_shingles").alias("n"), (F.octet_length("grams") / 8).cast("long").alias("m")))
         .select("doc_id", "size", "signatures").select("doc_id", "size", F.explode("signatures").alias("signature")))
-    hubs = signed.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "size")).alias("hub"), F.count("*").alias("members")).where("members > 1")
+    # Signatures that the same documents share propose the same pairs; one of them is enough.
+    hubs = (
+        signed.groupBy("signature").agg(
+            F.min(F.struct("doc_id", "size")).alias("hub"), F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two"))
+        .where("members > 1").groupBy("hub", "members", "one", "two").agg(F.min("signature").alias("signature")))
     signed = stored(signed.join(hubs, "signature").select("signature", "doc_id", "size", "hub"), "near_copies")
 
     # At most the smaller number of shingles that other documents have as well can be in both.
