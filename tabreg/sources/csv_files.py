@@ -35,12 +35,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files: ``file_name`` and ``line``; large files are split.
+    """One row per line of the text files; large files are split, so ``line_no`` is NULL.
 
     Lines end at ``\\n``; a trailing ``\\r`` stays on the line for the parser to remove.
     """
     return spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
