@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 #: Characters with the Unicode property White_Space, as in the vocabulary's own split pattern.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 _CACHED_UNITS = 400_000
 _LONGEST_CACHED = 64
