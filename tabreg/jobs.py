@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg import workspace
-from tabreg.operators import cleaning, features, feed, quality, regression, sketches, splits
+from tabreg.operators import cleaning, drift, features, feed, market, quality, regression, sketches, splits
 from tabreg.plans import scoring, training
 from tabreg.sources import csv_files
 from tabreg.sources import feed as feed_source
@@ -161,6 +161,11 @@ def clean_listing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quantiles(_cleaned(spark, data_dir), LISTING_NUMBER_COLUMNS)
 
 
+def price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual asking prices per car and model year, each listing as last delivered."""
+    return market.price_guide(read_listings(spark, data_dir))
+
+
 # --- splits and features --------------------------------------------------------------
 
 def split_listings_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +214,15 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.unseen_categories(_cleaned(spark, data_dir), read_requests(spark, data_dir))
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the requests has drifted from the listings."""
+    assembled, stages = _assembled(spark, data_dir)
+    numbers = [c for c in LISTINGS.feature_columns if c not in LISTINGS.index_columns]
+    return drift.population_stability(
+        features.feature_columns(assembled), scoring.request_features(stages, read_requests(spark, data_dir)),
+        numbers, list(LISTINGS.index_columns))
+
+
 # --- the price model ------------------------------------------------------------------
 
 def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,6 +342,7 @@ VALIDATE_LISTINGS_SQL = _with(_CLEAN, quality.VALIDATE_SQL)
 VALIDATE_REQUESTS_SQL = quality.VALIDATE_REQUESTS_SQL
 MISSING_REQUEST_COLUMNS_SQL = quality.MISSING_COLUMNS_SQL
 DESCRIBE_LISTINGS_SQL = _with(_CLEAN, quality.DESCRIBE_SQL)
+PRICE_GUIDE_SQL = _with(_CLEAN, market.PRICE_GUIDE_SQL)
 CATEGORY_VOCABULARY_SQL = _with(_CLEAN, features.CATEGORY_VOCABULARY_SQL)
 LISTING_CATEGORY_INDEXES_SQL = _with(_ENCODED, """
 SELECT listing_id, ingested_at, fuel_index, seller_type_index, transmission_index, owner_index
@@ -344,3 +359,4 @@ FEED_INTEGERS_SQL = _with(_RECORDS, feed.COERCE_INTEGERS_SQL)
 CLEAN_FEED_LISTINGS_SQL = _with(_RECORDS, feed.CLEAN_FEED_SQL)
 FEED_FILE_QUALITY_SQL = feed.FEED_FILE_QUALITY_SQL
 DAILY_QUALITY_SQL = listing_streams.DAILY_QUALITY_SQL
+LATE_LISTINGS_SQL = listing_streams.LATE_LISTINGS_SQL

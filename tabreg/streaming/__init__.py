@@ -3,11 +3,13 @@
 from tabreg.streaming.common import append_to_files, drain, read_landing
 from tabreg.streaming.feed import ingest_feed_stream
 from tabreg.streaming.listings import (
-    clean_listings_stream, daily_counts, daily_quality_stream, read_daily_quality,
+    clean_listings_stream, daily_counts, daily_quality_stream, late_listings_stream,
+    read_daily_quality, read_late_listings,
 )
 from tabreg.streaming.scoring import score_requests_stream
 
 __all__ = [
     "append_to_files", "drain", "read_landing", "ingest_feed_stream", "clean_listings_stream",
-    "daily_counts", "daily_quality_stream", "read_daily_quality", "score_requests_stream",
+    "daily_counts", "daily_quality_stream", "late_listings_stream", "read_daily_quality",
+    "read_late_listings", "score_requests_stream",
 ]

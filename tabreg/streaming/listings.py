@@ -61,6 +61,23 @@ def _write_day_updates(output_dir: str):
     return write
 
 
+def late_listings_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                         late_after_hours: float = 48.0, max_files_per_trigger: int | None = None,
+                         until_caught_up: bool = True) -> StreamingQuery:
+    """Append the rows that arrive more than ``late_after_hours`` after their event time to
+    ``output_dir``, as stored. Read them with :func:`read_late_listings`."""
+    stream = read_landing(spark, landing_dir, LISTINGS_SCHEMA, max_files_per_trigger)
+    late = hours_between(F.col("ingested_at"), F.col("listed_at")) > F.lit(float(late_after_hours))
+    return append_to_files(stream.where(late), output_dir, checkpoint_dir, until_caught_up)
+
+
+def read_late_listings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The late rows written so far, with their delay in hours."""
+    return spark.read.schema(LISTINGS_SCHEMA).parquet(output_dir).select(
+        "listing_id", "listed_at", "ingested_at", "source_file",
+        hours_between(F.col("ingested_at"), F.col("listed_at")).alias("delay_hours"))
+
+
 def daily_quality_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                          checkpoint_dir: str, late_after_hours: float = 48.0,
                          late_rows_dir: str | None = None, spec: ListingSpec = LISTINGS,
@@ -83,9 +100,9 @@ def daily_quality_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     writer = writer.trigger(availableNow=True) if until_caught_up else writer
     queries = [writer.start()]
     if late_rows_dir:
-        late = hours_between(F.col("ingested_at"), F.col("listed_at")) > F.lit(float(late_after_hours))
-        queries.append(append_to_files(
-            stream.where(late), late_rows_dir, f"{checkpoint_dir.rstrip('/')}/late", until_caught_up,
+        queries.append(late_listings_stream(
+            spark, landing_dir, late_rows_dir, f"{checkpoint_dir.rstrip('/')}/late", late_after_hours,
+            max_files_per_trigger, until_caught_up,
         ))
     return queries
 
@@ -100,6 +117,13 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) of `read_late_listings` once all of `car_listings` has arrived.
+LATE_LISTINGS_SQL = """
+SELECT listing_id, listed_at, ingested_at, source_file,
+       (epoch_us(ingested_at) - epoch_us(listed_at)) / 3600000000 AS delay_hours
+FROM car_listings WHERE epoch_us(ingested_at) - epoch_us(listed_at) > 172800000000
+"""
+
 # Reference SQL (DuckDB) of the final result of `daily_quality_stream` over `car_listings`:
 # UTC day of listed_at, lateness of 48 hours measured per row.
 DAILY_QUALITY_SQL = """
