@@ -1,7 +1,7 @@
-import random
-
 import pytest
 
+from made_texts import prose
+
 SCHEMA = "doc_id long, text string, lang string, source string, size int, block string, key string"
 
 
@@ -13,12 +13,6 @@ def make_documents(spark):
     return make
 
 
-def prose(seed: int, n_words: int) -> str:
-    """Random words; the same seed gives the same text."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(n_words))
-
-
 @pytest.fixture(scope="session")
 def odd_texts():
     """NULL, empty, blank, very short, very long, non-ASCII and repeated texts."""

@@ -1,6 +1,6 @@
 import random
 
-from conftest import prose
+from made_texts import prose
 from tabreg.llm.components import components
 from tabreg.llm.near_copies import near_copies
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import prose
+from made_texts import prose
 from tabreg.llm.ngram_model import fit_counts, score_texts
 from tabreg.llm.store import remainder
 
