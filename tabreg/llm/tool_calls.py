@@ -118,7 +118,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     schema = T.StructType([
         *rows.select("conv_id", "call_id", "depth", "turn").schema.fields, T.StructField("status", T.StringType()),
         T.StructField("problems", T.ArrayType(T.StringType())), T.StructField("record", T.StringType())])
-    return rows.mapInPandas(written, schema).orderBy("conv_id", F.col("depth").asc_nulls_last(), "turn", "call_id")
+    # Sorting reads its input twice, so it comes before the records are written; each task keeps the order.
+    return rows.orderBy("conv_id", F.col("depth").asc_nulls_last(), "turn", "call_id").mapInPandas(written, schema)
 
 
 def _record(row, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
