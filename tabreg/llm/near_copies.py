@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.components import components
@@ -25,9 +25,12 @@ from tabreg.llm.words import hash_words, in_chunks, mixed
 _SHINGLE = np.dtype([("key", "<u8"), ("doc", "<i8")])
 #: A document's shingle with the number of documents that have it; 0 marks the size of its set.
 _KNOWN = np.dtype([("key", "<u8"), ("doc", "<i8"), ("gram", "<u8"), ("docs", "<u4")])
-_SETS = "doc_id long, n_shingles long, digest long, grams binary, signatures array<long>"
+_SETS = "doc_id long, n_shingles long, digest long, grams binary, signatures array<long>, parities array<long>"
 #: Shingles of more documents than this count in pairs only.
 FREQUENT = 32
+#: Classes of shingles whose odd or even number in a set tells how far it is from another, at least.
+#: Tells apart sets of up to about a thousand shingles; larger ones are compared whole more often.
+PARITIES = 512
 
 
 def _shingles(part: pa.RecordBatch, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +94,8 @@ def shingle_sets(docs: DataFrame, percent: int, words_each: int, id_col: str, te
             for start in range(0, len(out), 1000):
                 columns = zip(*out[start:start + 1000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                    names=["doc_id", "n_shingles", "digest", "grams", "signatures"])
+                    [pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+                    names=["doc_id", "n_shingles", "digest", "grams", "signatures", "parities"])
 
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
@@ -108,12 +111,14 @@ def _one_set(rows: np.ndarray, percent: int) -> tuple:
         rows = rows[np.sort(np.unique(rows["gram"], return_index=True)[1])]
     needed = -(-percent * size // 100)
     if not size or len(rows) < needed:
-        return int(doc), size, None, None, None
+        return int(doc), size, None, None, None, None
     grams = np.sort(rows["gram"])
     # A set with a shingle of its own equals no other one.
     own = doc.astype(np.uint64) if len(rows) < size else np.uint64(0)
     digest = mixed(np.add.reduce(mixed(grams), keepdims=True) + own).view(np.int64)[0]
-    return int(doc), size, int(digest), grams.tobytes(), signatures(rows["gram"], rows["docs"], size, needed, percent)
+    odd = np.bincount((grams % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2
+    return (int(doc), size, int(digest), grams.tobytes(), signatures(rows["gram"], rows["docs"], size, needed, percent),
+            np.packbits(odd.astype(bool)).view(np.int64).tolist())
 
 
 def _classes(size: int) -> int:
@@ -148,6 +153,17 @@ def signatures(grams: np.ndarray, docs: np.ndarray, size: int, needed: int, perc
     return list(result)
 
 
+def _near(percent: int) -> Column:
+    """Whether the sets of sides ``a`` and ``b`` can be similar, from their sizes and parities.
+
+    Every class with an odd number of shingles in one set and an even number in the other holds a
+    shingle that only one of them has, and so does every shingle that no other document has.
+    """
+    apart = sum((F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    alone = F.col("size_a.n") - F.col("size_a.m") + F.col("size_b.n") - F.col("size_b.m")
+    return (apart + alone) * (100 + percent) <= (F.col("size_a.n") + F.col("size_b.n")) * (100 - percent)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by whole comparison."""
     def side(name: str) -> DataFrame:
@@ -204,15 +220,16 @@ def near_copies(docs: DataFrame, percent: int = 75, words_each: int = 5, id_col:
     links = stored(_similar(tried, sets, percent), "near_copies")
     groups = components(links)
 
-    labelled = stored(signed.select("signature", "doc_id", "size").join(groups, F.col("doc_id") == F.col("node"), "left")
-                      .select("signature", "doc_id", "size", F.coalesce("component", "doc_id").alias("label")), "near_copies")
+    labels = (single.select("doc_id", "parities").join(groups, F.col("doc_id") == F.col("node"), "left")
+              .select("doc_id", "parities", F.coalesce("component", "doc_id").alias("label")))
+    labelled = stored(signed.select("signature", "doc_id", "size").join(labels, "doc_id"), "near_copies")
     main = (labelled.groupBy("signature", "label").agg(F.count("*").alias("members")).groupBy("signature")
             .agg(F.max(F.struct("members", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
             .select("signature", F.col("main.label").alias("main")))
     open_rows = labelled.join(main, "signature")
-    left = open_rows.where("label <> main").select("signature", F.col("doc_id").alias("x"), F.col("size").alias("size_a"), F.col("label").alias("label_x"))
-    right = open_rows.select("signature", F.col("doc_id").alias("y"), F.col("size").alias("size_b"), F.col("label").alias("label_y"))
-    rest = (left.join(right, "signature").where("label_x <> label_y").where(close)
+    left = open_rows.where("label <> main").select("signature", F.col("doc_id").alias("x"), F.col("size").alias("size_a"), F.col("parities").alias("parities_a"), F.col("label").alias("label_x"))
+    right = open_rows.select("signature", F.col("doc_id").alias("y"), F.col("size").alias("size_b"), F.col("parities").alias("parities_b"), F.col("label").alias("label_y"))
+    rest = (left.join(right, "signature").where("label_x <> label_y").where(close).where(_near(percent))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = stored(_similar(rest, sets, percent), "near_copies")
