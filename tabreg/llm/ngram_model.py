@@ -1,245 +1,137 @@
-"""Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
+"""Score texts with a bigram model whose exact counts are dealt out by key range.
 
-The filter stores a count as its logarithmic level: an n-gram of level 3 is entered for the levels
-1, 2 and 3, and a lookup probes level after level until one is missing. Its size is fixed, so it
-can go to every worker. Each range of keys fills its own part, the most frequent n-grams first.
+The texts are dealt into groups. A group asks for the counts of its distinct words and pairs and, in
+the same message, says how often its training texts hold them. Each range of keys adds these up and
+answers every group in the order of its keys, so no worker needs to hold the whole model.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.postings import BLOCKS, blocks, by_range, forward, range_bits, ranges, starts_of
-from tabreg.llm.words import hash_words, in_chunks, mixed
-
-_COUNT = np.dtype([("key", "<u8"), ("n", "<u4"), ("is_word", "u1")])
-_USE = np.dtype([("key", "<u8"), ("doc", "<i8"), ("times", "<u4"), ("learned", "u1")])
-#: Parts of a document's result. With ``times`` 0, ``n`` says what ``value`` holds.
-_PART = np.dtype([("key", "<u8"), ("doc", "<i8"), ("n", "<u4"), ("times", "<u4"), ("value", "<f8")])
-_TOKENS, _KNOWN, _BASE, _SCORE = range(4)
-
-#: Size of the filter: 2**22 words of 64 bits are 32 MB.
-FILTER_WORDS_LOG2 = 22
-#: The most frequent words, whose exact counts go to every worker.
-FREQUENT_WORDS = 1 << 16
-_BITS_PER_ENTRY = 8
-_STEP = 1.5
-
-
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return (np.log(np.maximum(counts, 1) + 1e-9) / math.log(_STEP)).astype(np.int64) + 1
-
-
-def _probe(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place and bits of keys at a level, within their range's part of ``words`` words."""
-    h = mixed(keys + np.uint64(level))
-    one = np.uint64(1)
-    bits = (one << (h & np.uint64(63))) | (one << (h >> np.uint64(6) & np.uint64(63))) | (one << (h >> np.uint64(12) & np.uint64(63)))
-    return ((h >> np.uint64(20)) % np.uint64(words)).astype(np.int64), bits
-
-
-@dataclass
-class CountModel:
-    """Everything that scoring needs; ``absent`` is the largest count that each range left out."""
-
-    bits: int
-    table: np.ndarray
-    absent: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    tokens: int
-    kinds: int
-    ends: int
-
-    def counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds of the keys' counts, from below and from above, up to false positives."""
-        part = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
-        words = len(self.table) >> self.bits
-        level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-        step = 0
-        while len(left):
-            step += 1
-            place, bits = _probe(keys[left], step, words)
-            left = left[self.table[part[left] * words + place] & bits == bits]
-            level[left] = step
-        low = np.where(level > 0, np.ceil(_STEP ** (level - 1.0)), 0)
-        return low, np.where(level > 0, np.ceil(_STEP ** level), self.absent[part])
-
-    def exact(self, words: np.ndarray) -> np.ndarray:
-        """Counts of frequent words, -1 for others."""
-        if not len(self.frequent):
-            return np.full(len(words), -1)
-        place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[place] == words, self.frequent_counts[place], -1)
-
-
-def _counted(keys: np.ndarray, is_word: int) -> np.ndarray:
-    keys, n = np.unique(keys, return_counts=True)
-    rows = np.empty(len(keys), dtype=_COUNT)
-    rows["key"], rows["n"], rows["is_word"] = keys, n, is_word
-    return rows
+from tabreg.llm.postings import BLOCKS, blocks, by_range, range_bits, ranges, starts_of
+from tabreg.llm.store import stored
+from tabreg.llm.words import Words, hash_words, in_chunks
 
+#: A key that a group asks for, and how often the group's training texts hold it.
+_USE = np.dtype([("key", "<u8"), ("group", "<u4"), ("n", "<u4"), ("is_word", "u1")])
+_BLOCKS = pa.schema([("bucket", pa.int32()), ("ready", pa.bool_()), ("data", pa.binary())])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                     ("base_score", pa.float64()), ("score", pa.float64())])
 
-def fit_counts(docs: DataFrame, text_col: str = "text") -> CountModel:
-    """Count all words and bigrams of the documents and build the filter from them."""
-    bits = min(range_bits(docs, text_col), FILTER_WORDS_LOG2 - 4)
-    words, top = (1 << FILTER_WORDS_LOG2) >> bits, max(1, FREQUENT_WORDS >> bits)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_chunks(batch, "text"):
-                found = hash_words(part["text"], lower=True)
-                yield from blocks(np.concatenate([_counted(found.hashes, 1), _counted(found.grams(2)[0], 0)]), bits)
-
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in ranges(batches, _COUNT):
-            yield _filter_part(rows, bits, words, top)
-
-    parts = by_range(docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(hashed, BLOCKS)).mapInArrow(
-        filled, "bucket int, tokens long, kinds long, absent long, part binary, frequent binary, counts binary").collect()
-    table = np.zeros(1 << FILTER_WORDS_LOG2, dtype=np.uint64)
-    absent = np.zeros(1 << bits, dtype=np.int64)
-    for row in parts:
-        table[row["bucket"] * words:(row["bucket"] + 1) * words] = np.frombuffer(row["part"], dtype=np.uint64)
-        absent[row["bucket"]] = row["absent"]
-    frequent = np.frombuffer(b"".join(row["frequent"] for row in parts), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(row["counts"] for row in parts), dtype=np.int64)
-    order, ends = np.argsort(frequent), docs.count()
-    return CountModel(bits, table, absent, frequent[order], counts[order], sum(row["tokens"] for row in parts) + ends,
-                      sum(row["kinds"] for row in parts) + (ends > 0), ends)
-
-
-def _filter_part(rows: np.ndarray, bits: int, words: int, top: int) -> pa.RecordBatch:
-    rows = rows[np.argsort(rows["key"], kind="stable")]
-    starts = starts_of(rows["key"])
-    keys, is_word = rows["key"][starts], rows["is_word"][starts] > 0
-    counts = np.add.reduceat(rows["n"].astype(np.int64), starts)
-    levels = _levels(counts)
-    room = words * 64 // _BITS_PER_ENTRY
-    by_level = np.bincount(levels, weights=levels)
-    fitting = np.flatnonzero(np.cumsum(by_level[::-1])[::-1] <= room)
-    least = int(fitting[0]) if len(fitting) else len(by_level)
-    part = np.zeros(words, dtype=np.uint64)
-    stored = levels >= least
-    for level in range(1, int(levels.max()) + 1):
-        place, mask = _probe(keys[stored & (levels >= level)], level, words)
-        np.bitwise_or.at(part, place, mask)
-    absent = int(counts[~stored].max()) if not stored.all() else 0
-    own, own_counts = keys[is_word], counts[is_word]
-    best = np.argsort(-own_counts, kind="stable")[:top]
-    return pa.RecordBatch.from_pydict({
-        "bucket": pa.array([int(keys[0] >> np.uint64(64 - bits))], type=pa.int32()), "tokens": [int(own_counts.sum())],
-        "kinds": [len(own)], "absent": [absent], "part": pa.array([part.tobytes()], type=pa.binary()),
-        "frequent": pa.array([own[best].tobytes()], type=pa.binary()),
-        "counts": pa.array([own_counts[best].tobytes()], type=pa.binary())})
+
+def _hashed(texts: pa.Table) -> Words:
+    parts = [hash_words(part["text"], lower=True) for batch in texts.to_batches() for part in in_chunks(batch, "text")]
+    return Words(np.concatenate([p.hashes for p in parts]), np.r_[0, np.cumsum(np.concatenate([p.counts for p in parts]))])
 
 
-def _parts(docs: np.ndarray, n, times, value) -> np.ndarray:
-    rows = np.empty(len(docs), dtype=_PART)
-    rows["key"], rows["doc"], rows["n"], rows["times"], rows["value"] = mixed(docs.view(np.uint64)), docs, n, times, value
+def _uses(keys: np.ndarray, learned: np.ndarray, group: int, is_word: int) -> np.ndarray:
+    keys, which = np.unique(keys, return_inverse=True)
+    rows = np.empty(len(keys), dtype=_USE)
+    rows["key"], rows["group"], rows["is_word"] = keys, group, is_word
+    rows["n"] = np.bincount(which, weights=learned, minlength=len(keys))
     return rows
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """The counts' lowest bytes, then the next, and so on: long runs of zeros, which compress well."""
+    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.array(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T, order="C").view("<u8").ravel()
+
+
+def _answers(uses: np.ndarray, bits: int) -> pa.RecordBatch:
+    """The counts of one range's keys for each group, in key order; the first row has the range's totals."""
+    order = np.argsort(uses["key"], kind="stable")
+    starts = starts_of(uses["key"][order])
+    sums = np.add.reduceat(uses["n"][order].astype(np.int64), starts)
+    counts = np.empty(len(uses), dtype=np.int64)
+    counts[order] = np.repeat(sums, np.diff(np.r_[starts, len(uses)]))
+    of_words = sums[uses["is_word"][order][starts] > 0]
+    cuts = [*starts_of(uses["group"]), len(uses)]
+    rest = [0] * (len(cuts) - 2)
+    return pa.RecordBatch.from_pydict({
+        "group": pa.array(uses["group"][cuts[:-1]].astype(np.int64)),
+        "bucket": pa.array([int(uses["key"][0] >> np.uint64(64 - bits))] * (len(cuts) - 1), type=pa.int32()),
+        "counts": pa.array([_planes(counts[a:b]) for a, b in zip(cuts, cuts[1:])], type=pa.binary()),
+        "tokens": pa.array([int(of_words.sum()), *rest]), "kinds": pa.array([int((of_words > 0).sum()), *rest])})
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
                 weight: float = 100.0) -> DataFrame:
     """One row per document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the documents where ``held_out`` is false and scores all of them. Tokens are
     the words, A-Z in lower case, and one end per text. ``base_score`` is the log10 probability under
-    exact word counts c, (c + 0.5) / (N + 0.5 * (V + 1)) each; ``n_known`` counts tokens with c > 0.
-    ``score`` is that of the bigram model: (pair + weight * word) / (context + weight), where counts come
-    from the filter and a word's probability is smoothed as in the base. Pair counts are rounded down and
-    context counts up, so the probabilities of a context add up to at most 1, apart from the filter's rare
-    false positives.
+    word counts c, (c + 0.5) / (N + 0.5 * (V + 1)) each; ``n_known`` counts tokens with c > 0. ``score``
+    is that of the bigram model: (pair + weight * word) / (context + weight), where pair and context are
+    counts and word is the word's probability as in the base. A text's first word and its end have no
+    context. All counts are exact, whatever the size of the corpus.
 
     A NULL or empty text is its end alone. Rows without an identifier are learned from, but have NULL
-    scores. Rows that repeat an identifier must repeat its text and count each in training.
+    scores. Rows that repeat an identifier count each in training.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    model = fit_counts(rows.where("NOT held_out"))
-    bits, total = range_bits(docs, text_col), model.tokens + 0.5 * (model.kinds + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            for part in in_chunks(batch, "text"):
-                own, uses = _score(part, known, total, weight)
-                yield from blocks(uses, bits)
-                yield from blocks(own, bits, ready=True)
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed: list = []
-        for uses in ranges(batches, _USE, passed):
-            uses = uses[np.argsort(uses["key"], kind="stable")]
-            starts = starts_of(uses["key"])
-            learned = np.add.reduceat(uses["times"].astype(np.int64) * uses["learned"], starts)
-            counts = np.repeat(learned, np.diff(np.r_[starts, len(uses)]))
-            yield from blocks(_parts(uses["doc"], counts, uses["times"], 0.0), bits)
-            yield from forward(passed)
-        yield from forward(passed)
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in ranges(batches, _PART):
-            yield _totals(parts, total)
-
-    texts = rows.where("doc_id IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
-    results = by_range(by_range(texts.mapInArrow(scored, BLOCKS)).mapInArrow(looked_up, BLOCKS)).mapInArrow(
-        summed, "scored_id long, n_tokens long, n_known long, base_score double, score double")
-    return rows.select("doc_id", "held_out").join(results, F.col("doc_id") == F.col("scored_id"), "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
-
-
-def _score(part: pa.RecordBatch, model: CountModel, total: float, weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Finished parts of each document's result, and the uses of words whose exact count is elsewhere."""
-    docs, n = np.asarray(part["doc_id"]), part.num_rows
-    words = hash_words(part["text"], lower=True)
-    owner, exact = words.owners(), model.exact(words.hashes)
-    rare = exact < 0
-    low, high = exact.astype(float), exact.astype(float)
-    low[rare], high[rare] = model.counts(words.hashes[rare])
-    single = (low + 0.5) / total
-    chance = single.copy()
+    bits = range_bits(docs, text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
+                       held_out.alias("held_out"))
+    texts = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)))
+
+    def asked(part: pa.Table) -> pa.Table:
+        words, group = _hashed(part), part["group"][0].as_py()
+        learned = np.asarray(part["held_out"].fill_null(True).to_numpy()) == 0
+        pairs, owner, _ = words.grams(2)
+        uses = np.concatenate([_uses(words.hashes, learned[words.owners()], group, 1), _uses(pairs, learned[owner], group, 0)])
+        return pa.Table.from_batches(blocks(uses, bits), _BLOCKS)
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uses in ranges(batches, _USE):
+            yield _answers(uses, bits)
+
+    answers = stored(by_range(texts.groupBy("group").applyInArrow(asked, BLOCKS)).mapInArrow(
+        answered, "group long, bucket int, counts binary, tokens long, kinds long"), "scoring")
+    ends = rows.where("NOT held_out").count()
+    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)) + ends, F.coalesce(F.sum("kinds"), F.lit(0)) + int(ends > 0)).first()
+    total = tokens + 0.5 * (kinds + 1)
+
+    def scored(part: pa.Table, counts: pa.Table) -> pa.Table:
+        return _scores(part, counts, total, ends, weight)
+
+    results = texts.groupBy("group").cogroup(answers.select("group", "bucket", "counts").groupBy("group")).applyInArrow(
+        scored, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+
+    def known(name: str) -> Column:
+        return F.when(F.col("doc_id").isNotNull(), F.col(name)).alias(name)
+
+    return results.select("doc_id", "held_out", known("n_tokens"), known("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                          known("base_score"), known("score"))
+
+
+def _scores(texts: pa.Table, answers: pa.Table, total: float, ends: int, weight: float) -> pa.Table:
+    words, n = _hashed(texts), texts.num_rows
+    owner = words.owners()
     pairs, pair_owner, at = words.grams(2)
-    if len(pairs):
-        second = words.first[pair_owner] + at + 1
-        chance[second] = (np.minimum(model.counts(pairs)[0], high[second - 1]) + weight * single[second]) / (high[second - 1] + weight)
-    end = math.log10((model.ends + 0.5) / total)
-    base = np.bincount(owner[~rare], weights=np.log10((exact[~rare] + 0.5) / total), minlength=n) + end
-    known = np.bincount(owner[~rare], minlength=n) + (model.ends > 0)
-    score = np.bincount(owner, weights=np.log10(chance), minlength=n) + end
-    own = np.concatenate([_parts(docs, kind, 0, value) for kind, value in (
-        (_TOKENS, words.counts + 1), (_KNOWN, known), (_BASE, base), (_SCORE, score))])
-    keys, users = words.hashes[rare], owner[rare]
-    order = np.lexsort((users, keys))
-    keys, users = keys[order], users[order]
-    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (users[1:] != users[:-1])]) if len(keys) else np.zeros(0, dtype=np.int64)
-    uses = np.empty(len(starts), dtype=_USE)
-    uses["key"], uses["doc"] = keys[starts], docs[users[starts]]
-    uses["times"] = np.diff(np.r_[starts, len(keys)])
-    uses["learned"] = ~np.asarray(part["held_out"].to_numpy(zero_copy_only=False), dtype=bool)[users[starts]]
-    return own, uses
-
-
-def _totals(parts: np.ndarray, total: float) -> pa.RecordBatch:
-    parts = parts[np.argsort(parts["doc"], kind="stable")]
-    starts = starts_of(parts["doc"])
-    done, n, times, value = parts["times"] == 0, parts["n"], parts["times"], parts["value"]
-    copies = np.add.reduceat((done & (n == _TOKENS)).astype(np.int64), starts)
-
-    def of(kind: int) -> np.ndarray:
-        return np.add.reduceat(np.where(done & (n == kind), value, 0.0), starts)
-
-    known = of(_KNOWN) + np.add.reduceat(np.where(done | (n == 0), 0, times).astype(float), starts)
-    base = of(_BASE) + np.add.reduceat(np.where(done, 0.0, times * np.log10((n + 0.5) / total)), starts)
-    whole = [pa.array((x / copies).round().astype(np.int64)) for x in (of(_TOKENS), known)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(parts["doc"][starts]), *whole, pa.array(base / copies), pa.array(of(_SCORE) / copies)],
-        names=["scored_id", "n_tokens", "n_known", "base_score", "score"])
+    word_keys, word = np.unique(words.hashes, return_inverse=True)
+    pair_keys, pair = np.unique(pairs, return_inverse=True)
+    counts = np.zeros(len(word_keys) + len(pair_keys))
+    if len(counts):
+        counts[np.argsort(np.concatenate([word_keys, pair_keys]), kind="stable")] = np.concatenate(
+            [_from_planes(data.as_py()) for data in answers.sort_by("bucket")["counts"]])
+    of_word, of_pair = counts[word], counts[len(word_keys) + pair]
+    single = (of_word + 0.5) / total
+    chance = single.copy()
+    second = words.first[pair_owner] + at + 1
+    chance[second] = (of_pair + weight * single[second]) / (of_word[second - 1] + weight)
+    end = math.log10((ends + 0.5) / total)
+    return pa.Table.from_arrays([
+        texts["doc_id"], texts["held_out"], pa.array(words.counts + 1),
+        pa.array(np.bincount(owner[of_word > 0], minlength=n) + int(ends > 0)),
+        pa.array(np.bincount(owner, weights=np.log10(single), minlength=n) + end),
+        pa.array(np.bincount(owner, weights=np.log10(chance), minlength=n) + end)], schema=_SCORES)

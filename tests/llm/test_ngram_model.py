@@ -1,11 +1,12 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from made_texts import prose
-from tabreg.llm.ngram_model import fit_counts, score_texts
+from tabreg.llm.ngram_model import score_texts
 from tabreg.llm.store import remainder
 
 
@@ -34,16 +35,22 @@ def test_held_out_texts_score_better_than_by_single_words(spark, small_dir):
     assert row[0] > row[1]
 
 
-def test_filter_bounds_counts(make_documents):
-    import numpy as np
-    import pyarrow as pa
-    from tabreg.llm.words import hash_words
-
-    texts = [" ".join(f"w{i}" for i in range(n)) for n in range(1, 300)]
-    model = fit_counts(make_documents(list(enumerate(texts))))
-    low, high = model.counts(hash_words(pa.array([texts[-1]]), True).hashes)
-    true = np.array([299 - i for i in range(299)])
-    assert ((low <= true) & (true <= high)).mean() > 0.97
+def test_scores_match_exact_pair_counts_of_many_pairs(make_documents):
+    draw = random.Random(3)
+    rows = [(i, " ".join(f"w{draw.randrange(5_000)}" for _ in range(20_000))) for i in range(6)]
+    rows += [(100 + i, " ".join(f"w{j}" for j in range(i))) for i in range(1, 300)]
+    words = Counter(word for _, text in rows for word in text.split())
+    pairs = Counter(pair for _, text in rows for pair in pairwise(text.split()))
+    tokens = sum(words.values()) + len(rows)
+    total = tokens + 0.5 * (len(words) + 2)
+    got = {r["doc_id"]: r["score"] for r in score_texts(make_documents(rows), F.lit(False)).collect()}
+    assert len(got) == len(rows)
+    for i, text in [*rows[:3], *rows[6::20]]:
+        split = text.split()
+        single = {w: (words[w] + 0.5) / total for w in split}
+        score = math.log10(single[split[0]]) + math.log10((len(rows) + 0.5) / total) + sum(
+            math.log10((pairs[a, b] + 100 * single[b]) / (words[a] + 100)) for a, b in pairwise(split))
+        assert abs(got[i] - score) < 1e-6 * -score
 
 
 def test_empty_and_unidentified_rows(make_documents):
