@@ -1,12 +1,16 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots, one block of words each. Golden-ratio points, mapped through the
-cumulative targets, give every slot its source, so any stretch of the mix has the wanted
-proportions. The n-th slot of a source takes the n-th block of that source's shuffled documents.
+The mix is a row of slots, one block of words each. A source has as many slots as its target needs,
+and its last block ends at the target. Steps of the golden ratio through the sources' slots give the
+order, so any stretch of the mix has the wanted proportions. The n-th slot of a source takes the n-th
+block of that source's shuffled documents.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,23 +65,29 @@ def _running_total(rows: DataFrame, group: str, value: str, order: list[str], na
     )
 
 
-def schedule_slots(targets: DataFrame, n_slots: int) -> DataFrame:
-    """The source of each slot and the slot's number within it: ``slot, source_no, block``."""
+def schedule_slots(targets: DataFrame, block: int) -> DataFrame:
+    """The source of each slot and the slot's number within it: ``slot, source_no, block``.
+
+    A source gets its target, in whole words, divided by ``block`` and rounded up. Slot i has the place
+    i * step modulo the number of slots, among the slots in source order. The step has no common divisor
+    with that number, so every place comes up once.
+    """
+    sources = targets.select("source_no", F.ceil(F.round("target") / block).alias("n_blocks")).where("n_blocks > 0")
+    n_slots = sources.agg(F.coalesce(F.sum("n_blocks"), F.lit(0))).first()[0]
+    step = next(k for k in count(round(n_slots * _GOLDEN)) if gcd(k, n_slots) == 1)
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(Window.partitionBy())
     cells = (
-        targets.where("target > 0")
-        .select("source_no", "target", (F.sum("target").over(upto) / total).alias("high"), total.alias("total"))
-        .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
-        .select("source_no", "low", "high", F.explode(F.sequence(
-            F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1)))).alias("cell"))
+        sources.withColumn("end", F.sum("n_blocks").over(upto))
+        .withColumn("start", F.col("end") - F.col("n_blocks"))
+        .select("source_no", "start", "end", F.explode(F.sequence(
+            F.expr(f"`start` * {_CELLS} div {n_slots}"), F.expr(f"(`end` - 1) * {_CELLS} div {n_slots}"))).alias("cell"))
     )
     slots = (
         targets.sparkSession.range(n_slots).withColumnRenamed("id", "slot")
-        .withColumn("point", (F.col("slot") + 0.5) * _GOLDEN % 1.0)
-        .withColumn("cell", F.floor(F.col("point") * _CELLS))
+        .withColumn("at", F.col("slot") * step % n_slots)
+        .withColumn("cell", F.expr(f"`at` * {_CELLS} div {n_slots}"))
         .join(cells, "cell")
-        .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
+        .where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")))
         .select("slot", "source_no", F.floor(F.col("slot") / _GROUP_ROWS).alias("stretch"), F.lit(1).alias("one"))
     )
     return _running_total(slots, "stretch", "one", ["slot"], "block").select("slot", "source_no", "block")
@@ -90,11 +100,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     ``size`` counts the words of the text (NULL: none), ``taken`` the words that the mix takes of
     the document, repeats counted; it never exceeds ``repeats`` times the size. Documents of a
-    source are shuffled by a hash of their identifier, so reruns agree. Documents without words are
-    never taken. Repeated rows count each; an empty table gives no rows.
+    source are shuffled by a hash of their identifier, so reruns agree. Each source gives its target,
+    rounded to whole words. Documents without words are never taken. Repeated rows count each; an empty table gives no rows.
 
-    A slot holds ``most_block_words`` words, fewer in small corpora, where a block would be a large
-    part of a source.
+    A slot holds up to ``most_block_words`` words, fewer in small corpora, where a block would be a
+    large part of a source.
     """
     sizes = stored(docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
@@ -104,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     rows, words = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     targets = stored(source_targets(sizes, weights, share, float(repeats)), "mixing")
     block = int(min(most_block_words, max(1, words * share // 2**17)))
-    slots = schedule_slots(targets, round(words * share / block))
+    slots = schedule_slots(targets, block)
 
     groups = max(1, rows // _GROUP_ROWS)
     shuffled = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
@@ -117,7 +127,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .withColumn("to", F.col("from") + F.col("size"))
         .withColumn("block", F.explode(F.sequence(
             F.expr(f"`from` div {block}"), F.expr(f"greatest(`from`, `to` - 1) div {block}"))))
-        .withColumn("words", F.least("to", (F.col("block") + 1) * block) - F.greatest("from", F.col("block") * block))
+        .withColumn("words", F.greatest(F.lit(0), F.least("to", (F.col("block") + 1) * block, F.round("target").cast("long"))
+                                        - F.greatest("from", F.col("block") * block)))
     )
     return (
         blocks.join(slots, ["source_no", "block"], "left")

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from comparing import multiset
-from tabreg.llm.mixing import mix_sources
+from tabreg.llm.mixing import mix_sources, schedule_slots
 
 
 def targets(sizes):
@@ -42,6 +42,24 @@ def test_sources_come_near_their_targets(make_documents):
     assert multiset(mix_sources(docs.repartition(5)).collect()) == multiset(got)
 
 
+def test_small_sources_reach_their_targets_beside_large_ones(make_documents):
+    rows = [(i, "w " * 1_000_000, None, "large") for i in range(10)]
+    rows += [(100 + i, "w " * (1 + i % 50), None, f"small {i}") for i in range(200)]
+    got = mix_sources(make_documents(rows)).where("source <> 'large'").collect()
+    assert len(got) == 200
+    assert all(r["taken"] == round(r["target"]) > 0 for r in got)
+
+
+def test_any_stretch_of_the_mix_has_the_wanted_proportions(spark):
+    targets = spark.createDataFrame([(1, 5000.0), (2, 2000.0), (3, 995.5), (4, 3.0)], "source_no int, target double")
+    slots = sorted(schedule_slots(targets, 10).collect())
+    assert [r["slot"] for r in slots] == list(range(801))
+    for source, n in ((1, 500), (2, 200), (3, 100), (4, 1)):
+        assert [r["block"] for r in slots if r["source_no"] == source] == list(range(n))
+    for start in range(0, 700, 50):
+        assert abs(sum(r["source_no"] == 1 for r in slots[start:start + 100]) - 62.4) < 4
+
+
 def test_empty_tables(make_documents):
     assert mix_sources(make_documents([])).count() == 0
     assert [r["taken"] for r in mix_sources(make_documents([(1, None, None, None)])).collect()] == [0]
