@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.exact_copies import drop_exact_copies
-from tabreg.llm.language import UNDETERMINED, fit_context_trees, predict_languages
+from tabreg.llm.language import UNDETERMINED, fit_context_trees, has_letters, predict_languages
 from tabreg.llm.mixing import mix_sources
 from tabreg.llm.near_copies import near_copies
 from tabreg.llm.packing import pack
@@ -25,9 +25,16 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; texts without letters go."""
-    predicted = predict_languages(docs, fit_context_trees(docs))
-    return _without(docs, predicted.where(F.col("lang_pred") == UNDETERMINED))
+    """Keep documents of which a language can be told: only texts without letters go.
+
+    Encoded data and languages that no labelled document teaches count as the learned language that
+    is closest, so they stay. Without labelled documents no language can be told, and all texts with
+    letters stay.
+    """
+    trees = fit_context_trees(docs)
+    if not trees.languages:
+        return _without(docs, docs.where(~has_letters()))
+    return _without(docs, predict_languages(docs, trees).where(F.col("lang_pred") == UNDETERMINED))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import text_of
@@ -93,6 +93,11 @@ def _contexts(symbols: np.ndarray, size: int, starts: np.ndarray | None = None)
     return (two * size + one) * size + symbols
 
 
+def has_letters(text_col: str = "text") -> Column:
+    """Whether a text has any letter; false for NULL."""
+    return text_of(text_col).rlike(r"\p{L}")
+
+
 def predict_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, lang_pred, score``.
@@ -109,7 +114,7 @@ def predict_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_i
 
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.when(text_of(text_col).rlike(r"\p{L}"), text_of(text_col)).otherwise("").cast("binary").alias("text"),
+        F.when(has_letters(text_col), text_of(text_col)).otherwise("").cast("binary").alias("text"),
     ).mapInArrow(score, "doc_id long, lang_pred string, score double")
 
 

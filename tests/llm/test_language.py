@@ -1,3 +1,4 @@
+import corpus_pipeline
 from tabreg.llm.language import fit_context_trees, predict_languages
 
 
@@ -21,3 +22,9 @@ def test_nothing_learned(make_documents):
     docs = make_documents([(1, "abc", None)])
     assert predict_languages(docs, fit_context_trees(docs)).first()["lang_pred"] == "und"
     assert predict_languages(docs.limit(0), fit_context_trees(docs)).count() == 0
+
+
+def test_unlabelled_documents_with_letters_stay(spark, make_documents):
+    for lang in (None, "xx"):
+        docs = make_documents([(1, "abc", lang), (2, "é", None), (3, "12 !?", None), (4, None, None)])
+        assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
