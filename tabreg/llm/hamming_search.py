@@ -8,44 +8,59 @@ distance is covered by that bound.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import stored
 
-CODE_BITS = 64
+#: Codes are arrays of words of so many bits.
+WORD_BITS = 64
 
 
 def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Codes ``id, code``: bit i is set where component i is positive, for up to 64 components.
+    """Codes ``id, code``: bit i is set where component i is positive, in an array of 64-bit words.
 
-    NULL vectors, and vectors with more components, have no code and are left out; NULL
-    components count as 0.
+    NULL vectors have no code and are left out; NULL components count as 0.
     """
-    bits = F.transform(F.col(vector_col), lambda v, i: F.when(v > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
+    bits = F.transform(F.col(vector_col), lambda v, i: F.when(v > 0, F.call_function(
+        "shiftleft", F.lit(1).cast("long"), i % WORD_BITS)).otherwise(0))
+    last = F.floor((F.greatest(F.size("bits"), F.lit(1)) - 1) / WORD_BITS).cast("int")
+    words = F.transform(F.sequence(F.lit(0), last), lambda word: F.aggregate(
+        F.slice("bits", word * WORD_BITS + 1, WORD_BITS), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
     return (
-        vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) <= CODE_BITS))
-        .select(F.col(id_col).cast("long").alias("id"),
-                F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("code"))
+        vectors.where(F.col(vector_col).isNotNull())
+        .select(F.col(id_col).cast("long").alias("id"), bits.alias("bits"))
+        .select("id", words.alias("code"))
     )
 
 
-def _segments(n_codes: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment; about log2(n) bits wide, so lookups stay short."""
-    parts = max(1, round(CODE_BITS / max(4, (max(n_codes, 1)).bit_length())))
-    edges = [round(i * CODE_BITS / parts) for i in range(parts + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def _segments(n_codes: int, n_words: int) -> list[tuple[int, int, int]]:
+    """Word, first bit and width of each segment; about log2(n) bits wide, so lookups stay short."""
+    parts = max(1, round(WORD_BITS / max(4, (max(n_codes, 1)).bit_length())))
+    edges = [round(i * WORD_BITS / parts) for i in range(parts + 1)]
+    return [(word, a, b - a) for word in range(n_words) for a, b in zip(edges, edges[1:])]
 
 
 def _masks(width: int, radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in combinations(range(width), radius)]
 
 
-def _values(code: Column, segments: list[tuple[int, int]]) -> Column:
-    return F.array(*[F.struct(F.lit(number).alias("segment"), F.shiftrightunsigned(code, first).bitwiseAND(
-        F.lit((1 << width) - 1)).alias("value")) for number, (first, width) in enumerate(segments)])
+def _word(code: Column, word: int) -> Column:
+    """A word of a code; codes go on with zeros."""
+    return F.coalesce(F.get(code, F.lit(word)), F.lit(0).cast("long"))
+
+
+def _distance(a: Column, b: Column, n_words: int) -> Column:
+    return reduce(add, [F.bit_count(_word(a, word).bitwiseXOR(_word(b, word))) for word in range(n_words)]).cast("int")
+
+
+def _values(code: Column, segments: list[tuple[int, int, int]]) -> Column:
+    return F.array(*[F.struct(F.lit(number).alias("segment"), F.shiftrightunsigned(_word(code, word), first).bitwiseAND(
+        F.lit((1 << width) - 1)).alias("value")) for number, (word, first, width) in enumerate(segments)])
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -54,7 +69,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Exact in Hamming distance; of equal distances the smaller identifier comes first. A query that
     is itself in ``codes`` finds itself. With fewer than k rows in ``codes`` all are returned. Rows
     with a NULL code take no part. Equal codes are searched once and only their k smallest
-    identifiers are carried, which is all that a result can use.
+    identifiers are carried, which is all that a result can use. Codes are arrays of 64-bit words;
+    of two lengths, the shorter one goes on with zeros.
     """
     codes, queries = (rows.where("code IS NOT NULL").select("id", "code") for rows in (codes, queries))
     by_id = Window.partitionBy("code").orderBy("id")
@@ -62,15 +78,17 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         codes.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
         .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "search")
     n_codes = index.count()
-    wanted = min(k, index.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0])
-    segments = _segments(n_codes)
+    n_ids, longest = index.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.max(F.size("code"))).first()
+    wanted = min(k, n_ids)
+    open_queries = stored(queries.select(F.col("code").alias("query")).distinct(), "search")
+    n_words = max(1, longest or 0, open_queries.agg(F.max(F.size("query"))).first()[0] or 0)
+    segments = _segments(n_codes, n_words)
     table = index.select(F.explode(_values(F.col("code"), segments)).alias("at"), "code", "ids").select("at.*", "code", "ids")
 
-    open_queries = queries.select(F.col("code").alias("query")).distinct()
     best = Window.partitionBy("query").orderBy("distance", "id")
     found, done = None, []
-    for radius in range(max(width for _, width in segments) + 1 if wanted else 0):
-        masks = F.create_map(*[x for number, (_, width) in enumerate(segments)
+    for radius in range(max(width for _, _, width in segments) + 1 if wanted else 0):
+        masks = F.create_map(*[x for number, (_, _, width) in enumerate(segments)
                                for x in (F.lit(number), F.array(*map(F.lit, _masks(width, radius))).cast("array<long>"))])
         probes = (
             open_queries.select("query", F.explode(_values(F.col("query"), segments)).alias("at"))
@@ -79,7 +97,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         )
         near = (
             probes.join(table, ["segment", "value"])
-            .select("query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).cast("int").alias("distance"),
+            .select("query", _distance(F.col("query"), F.col("code"), n_words).alias("distance"),
                     F.explode("ids").alias("id"))
         )
         near = near if found is None else near.unionByName(found)
