@@ -47,34 +47,33 @@ def argument_problems(arguments: object, schema: dict) -> list[str]:
     return problems
 
 
+def _chain_depths(calls: list) -> list[tuple[str, int]]:
+    """Depths of one conversation's calls, each settled once all calls that it needs are."""
+    known = {call["call_id"] for call in calls}
+    open_needs = {call["call_id"]: sum(need in known for need in call["needs"]) for call in calls}
+    users: dict[str, list[str]] = {}
+    for call in calls:
+        for need in call["needs"]:
+            users.setdefault(need, []).append(call["call_id"])
+    settled = [(name, 0) for name, n in open_needs.items() if not n]
+    for name, depth in settled:
+        for user in users.get(name, ()):
+            open_needs[user] -= 1
+            if not open_needs[user]:
+                settled.append((user, depth + 1))
+    return settled
+
+
 def _depths(calls: DataFrame) -> DataFrame:
-    """Length of the longest chain of references below each call; NULL for calls in a circle.
+    """Length of the longest chain of references below each call; calls in a circle are left out.
 
-    Every round settles the calls whose references are all settled, so the number of rounds is
-    the length of the longest chain.
+    References stay within a conversation, so each is settled at once, however long its chains are.
     """
-    edges = stored(
-        calls.select("conv_id", "call_id", F.explode("needs").alias("need"))
-        .join(calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"]), "calls")
-    waiting = edges.select("conv_id", "call_id").distinct()
-    settled = stored(calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti")
-                     .withColumn("depth", F.lit(0)), "calls")
-    levels, depth = [settled], 0
-    while not edges.isEmpty():
-        depth += 1
-        below = levels[-1].select("conv_id", F.col("call_id").alias("need"))
-        rest = stored(edges.join(below, ["conv_id", "need"], "left_anti"), "calls")
-        ready = edges.select("conv_id", "call_id").distinct().join(
-            rest.select("conv_id", "call_id").distinct(), ["conv_id", "call_id"], "left_anti")
-        ready = stored(ready.withColumn("depth", F.lit(depth)), "calls")
-        if ready.isEmpty():
-            break
-        levels.append(ready)
-        edges = rest
-    result = levels[0]
-    for more in levels[1:]:
-        result = result.unionByName(more)
-    return result
+    depths = F.udf(_chain_depths, "array<struct<call_id:string,depth:int>>", useArrow=False)
+    return (
+        calls.groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "needs")).alias("calls"))
+        .select("conv_id", F.inline(depths("calls")))
+    )
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:

@@ -31,6 +31,14 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert link_tool_calls(calls.limit(0), results, SCHEMAS).count() == 0
 
 
+def test_long_chains_are_ordered(spark):
+    # The calls are made up for this test.
+    rows = [(1, 2000 - i, f"c{i}", "add", '{"a": {"$result": "c%d"}}' % (i - 1) if i else '{"a": 1}') for i in range(2000)]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, tool string, arguments string")
+    results = calls.selectExpr("conv_id", "turn", "call_id", "'done' content")
+    assert [(r["call_id"], r["depth"]) for r in link_tool_calls(calls, results, SCHEMAS).collect()] == [(f"c{i}", i) for i in range(2000)]
+
+
 def test_schema_problems_and_canonical_form():
     assert argument_problems({"a": 1, "b": 1.5, "how": "up"}, SCHEMAS["add"]) == []
     assert argument_problems({"how": "side"}, SCHEMAS["add"]) == ["arguments.a: missing", "arguments.how: not an allowed value"]
