@@ -7,6 +7,8 @@ never the data, are formed into results.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,14 +105,34 @@ def validate(df: DataFrame, spec: ListingSpec = LISTINGS) -> DataFrame:
     )
 
 
+def _sample_values(df: DataFrame, columns: list[str], n_rows: int = 100) -> dict[str, float]:
+    """Any finite value of each column that has one.
+
+    Most columns have one among the first rows, which costs no full scan; the others are looked up alone.
+    """
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    rows = numbers.head(n_rows) if columns else []
+    found = {}
+    for c in columns:
+        values = [r[c] for r in rows if r[c] is not None and math.isfinite(r[c])]
+        if not values and len(rows) == n_rows:
+            values = [r[c] for r in numbers.select(c).where(F.abs(c) < float("inf")).head(1)]
+        found[c] = values[0] if values else 0.0
+    return found
+
+
 def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.TimestampNTZType, T.DateType)) -> DataFrame:
     """Typed summary statistics, one row per column, from one aggregation.
 
+    The deviation is taken from the distances to some value of the column, so large numbers that lie
+    close together, such as keys, keep their digits.
+
     Number columns: ``n``, mean, sample standard deviation (NULL below two
     values), min and max as DOUBLE. Text columns: ``n`` and the smallest and largest
     values by code point (``min_text``, ``max_text``).
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, exclude_types)]
+    near = _sample_values(df, [f.name for f in fields if isinstance(f.dataType, _NUMBER_TYPES)])
     aggs = []
     rows = []
     for i, f in enumerate(fields):
@@ -118,7 +140,7 @@ def describe(df: DataFrame, exclude_types: tuple = (T.TimestampType, T.Timestamp
         aggs.append(F.count(c).alias(f"n_{i}"))
         if isinstance(f.dataType, _NUMBER_TYPES):
             x = c.cast("double")
-            aggs += [F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"sd_{i}"),
+            aggs += [F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x - F.lit(near[f.name])).alias(f"sd_{i}"),
                      F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}")]
             rows.append(F.struct(
                 F.lit(f.name).alias("column_name"), F.col(f"n_{i}").alias("n"),

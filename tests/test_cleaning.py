@@ -1,7 +1,7 @@
 from pyspark.sql import types as T
 
 from comparing import duck, multiset
-from samples import CLEAN_SAMPLE, NULL_SEATS, RAW_SCHEMA, WITH_NULLS
+from samples import COMPLETE, NULL_SEATS, RAW_SCHEMA, WITH_NULLS
 from tabreg.operators.cleaning import (
     CLEAN_LISTINGS_SQL, EXTRACT_NUMBERS_SQL, INCOMPLETE_ROWS_SQL, clean, extract_numbers, incomplete_rows,
 )
@@ -9,17 +9,17 @@ from tabreg.sources.tables import read_listings
 
 
 def test_unit_columns_become_doubles(spark):
-    df = extract_numbers(spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA))
+    df = extract_numbers(spark.createDataFrame(COMPLETE, RAW_SCHEMA))
     first = df.first()
-    assert (first["mileage"], first["engine"], first["max_power"]) == (26.7, 1109.0, 66.4)
+    assert (first["mileage"], first["engine"], first["max_power"]) == (14.5, 900.0, 55.25)
     types = {f.name: f.dataType for f in df.schema.fields}
     assert all(isinstance(types[c], T.DoubleType) for c in ("mileage", "engine", "max_power"))
 
 
 def test_clean_types_and_keeps_complete_rows(spark):
-    raw = spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA)
+    raw = spark.createDataFrame(COMPLETE, RAW_SCHEMA)
     cleaned = clean(raw)
-    assert cleaned.count() == 10
+    assert cleaned.count() == len(COMPLETE)
     assert cleaned.columns == raw.columns
     types = {f.name: f.dataType for f in cleaned.schema.fields}
     assert isinstance(types["year"], T.IntegerType) and isinstance(types["selling_price"], T.IntegerType)

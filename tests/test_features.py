@@ -1,7 +1,7 @@
 import pytest
 
 from comparing import duck, multiset
-from samples import CLEAN_SAMPLE, RAW_SCHEMA
+from samples import COMPLETE, NULL_SEATS, RAW_SCHEMA
 from tabreg.operators.cleaning import CLEAN_LISTINGS_SQL, clean
 from tabreg.operators.features import (
     CATEGORY_VOCABULARY_SQL, assemble, category_vocabulary, encode_categories, feature_columns,
@@ -41,15 +41,15 @@ def test_unbounded_vocabulary_is_refused(spark):
 
 
 def test_assembler_layout_and_drops(spark):
-    rows = CLEAN_SAMPLE[:3] + [CLEAN_SAMPLE[3][:11] + (None,)]
+    rows = COMPLETE[:3] + NULL_SEATS
     cleaned = clean(spark.createDataFrame(rows, RAW_SCHEMA))
     stages = fit_feature_stages(cleaned)
     assembled = assemble(cleaned, stages)
     assert assembled.count() == 3
     first = feature_columns(assembled, keep=("car_name",)).first()
-    assert first["car_name"] == "Norva Pico 1.1"
+    assert first["car_name"] == "Car 0"
     assert [first[c] for c in ("year", "km_driven", "mileage", "engine", "max_power", "seats")] == [
-        2019.0, 31840.0, 26.7, 1109.0, 66.4, 5.0]
+        2008.0, 150000.0, 14.5, 900.0, 55.25, 4.0]
     assert len(assembled.first()["features"]) == 10
 
 

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from comparing import duck, multiset
-from samples import CLEAN_SAMPLE, NULL_SEATS, RAW_SCHEMA
+from samples import COMPLETE, NULL_SEATS, RAW_SCHEMA
 from tabreg.operators.cleaning import CLEAN_LISTINGS_SQL, clean
 from tabreg.operators.quality import (
     NULL_PROFILE_SQL, describe, missing_columns, null_profile, preview, row_count, schema_report, validate,
@@ -16,7 +16,7 @@ def findings(df):
 
 
 def test_clean_sample_has_no_findings(spark):
-    assert findings(clean(spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA))) == []
+    assert findings(clean(spark.createDataFrame(COMPLETE, RAW_SCHEMA))) == []
 
 
 def test_empty_table_gives_only_the_empty_finding(spark):
@@ -87,3 +87,12 @@ def test_describe_matches_duckdb(spark, odd_dir):
 def test_describe_single_value_has_null_stddev(spark):
     row = describe(spark.createDataFrame([(3,)], "x int")).first()
     assert row["n"] == 1 and row["stddev"] is None and math.isclose(row["mean"], 3.0)
+
+
+def test_deviation_of_large_close_numbers_is_exact(spark):
+    values = [None] * 150 + [9_000_000_000_000_000 + i for i in range(5)]
+    rows = spark.createDataFrame([(v, float("nan") if v is None else 2.5) for v in values], "n long, x double").repartition(4)
+    got = {r["column_name"]: r for r in describe(rows).collect()}
+    assert got["n"]["stddev"] == pytest.approx(2.5 ** 0.5, rel=1e-12)
+    assert math.isnan(got["x"]["stddev"])
+    assert describe(rows.where("n IS NULL").select("n")).first()["stddev"] is None

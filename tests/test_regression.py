@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from samples import CLEAN_SAMPLE, RAW_SCHEMA
+from samples import COMPLETE, RAW_SCHEMA
 from tabreg.operators.cleaning import clean
 from tabreg.operators.features import assemble, feature_columns, fit_feature_stages
 from tabreg.operators.regression import (
@@ -111,8 +111,8 @@ def test_saved_model_rescoring_is_identical(spark, fitted, scratch):
 
 
 def test_model_on_ten_row_sample(spark):
-    cleaned = clean(spark.createDataFrame(CLEAN_SAMPLE, RAW_SCHEMA))
+    cleaned = clean(spark.createDataFrame(COMPLETE, RAW_SCHEMA))
     stages = fit_feature_stages(cleaned)
     model = fit_regression(assemble(cleaned, stages))
     assert len(model.coefficients) == 10
-    assert predict(assemble(cleaned, stages), model).where("prediction IS NOT NULL").count() == 10
+    assert predict(assemble(cleaned, stages), model).where("prediction IS NOT NULL").count() == len(COMPLETE)
