@@ -360,3 +360,4 @@ CLEAN_FEED_LISTINGS_SQL = _with(_RECORDS, feed.CLEAN_FEED_SQL)
 FEED_FILE_QUALITY_SQL = feed.FEED_FILE_QUALITY_SQL
 DAILY_QUALITY_SQL = listing_streams.DAILY_QUALITY_SQL
 LATE_LISTINGS_SQL = listing_streams.LATE_LISTINGS_SQL
+CURRENT_LISTINGS_SQL = listing_streams.CURRENT_LISTINGS_SQL

@@ -8,6 +8,8 @@ cut short is replayed and its output replaced, so no row is lost or written twic
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,14 @@ def append_to_files(stream: DataFrame, output_dir: str, checkpoint_dir: str,
     return writer.start(output_dir)
 
 
+def write_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                  until_caught_up: bool = True) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``, which must bear a replay of the last one."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer
+    return writer.start()
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait for a caught-up query to stop, raising its error if it failed."""
     query.awaitTermination()

@@ -1,17 +1,21 @@
-"""Streams over arriving priced listings: continuous cleaning and daily quality counts."""
+"""Streams over arriving priced listings: cleaning, daily quality counts, and the current listings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabreg.functions.time import hours_between, utc_day
 from tabreg.operators.cleaning import clean, extract_numbers, incomplete_condition
 from tabreg.spec import LISTINGS, LISTINGS_SCHEMA, ListingSpec
-from tabreg.streaming.common import append_to_files, read_landing
+from tabreg.streaming.batches import BatchTable
+from tabreg.streaming.common import append_to_files, read_landing, write_batches
 
 DAILY_COLUMNS = ("on_time_rows", "clean_on_time_rows", "late_rows")
+DAILY_SCHEMA = "listing_day DATE, " + ", ".join(f"{c} BIGINT" for c in DAILY_COLUMNS)
+CURRENT_SCHEMA = T.StructType([*LISTINGS_SCHEMA.fields, T.StructField("deliveries", T.LongType())])
 
 
 def clean_listings_stream(spark: SparkSession, landing_dir: str, output_dir: str,
@@ -49,16 +53,18 @@ def daily_counts(stream: DataFrame, late_after_hours: float = 48.0, spec: Listin
     )
 
 
-def _write_day_updates(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output_dir)
-        )
-    return write
+def _sums_per_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("listing_day").agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS])
+
+
+def daily_quality_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The day counts written by :func:`daily_quality_stream`; merge its past batches now and then."""
+    return BatchTable(spark, output_dir, DAILY_SCHEMA, _sums_per_day)
+
+
+def late_listings_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The late rows written by :func:`late_listings_stream`; merge its past batches now and then."""
+    return BatchTable(spark, output_dir, LISTINGS_SCHEMA)
 
 
 def late_listings_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
@@ -68,12 +74,12 @@ def late_listings_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     ``output_dir``, as stored. Read them with :func:`read_late_listings`."""
     stream = read_landing(spark, landing_dir, LISTINGS_SCHEMA, max_files_per_trigger)
     late = hours_between(F.col("ingested_at"), F.col("listed_at")) > F.lit(float(late_after_hours))
-    return append_to_files(stream.where(late), output_dir, checkpoint_dir, until_caught_up)
+    return write_batches(stream.where(late), late_listings_table(spark, output_dir).write, checkpoint_dir, until_caught_up)
 
 
 def read_late_listings(spark: SparkSession, output_dir: str) -> DataFrame:
     """The late rows written so far, with their delay in hours."""
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(output_dir).select(
+    return late_listings_table(spark, output_dir).read().select(
         "listing_id", "listed_at", "ingested_at", "source_file",
         hours_between(F.col("ingested_at"), F.col("listed_at")).alias("delay_hours"))
 
@@ -85,20 +91,15 @@ def daily_quality_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                          until_caught_up: bool = True) -> list[StreamingQuery]:
     """Keep per-day counts of arriving listings in ``output_dir``.
 
-    Each micro-batch writes the days it changed, under its batch number; a batch
-    replayed after a restart replaces its own partition. The state holds one row
-    per day. With ``late_rows_dir`` the late rows themselves are also appended
-    there, apart from the counts. Read the result with :func:`read_daily_quality`.
+    Each micro-batch writes its own counts per day, and readers add them up, so the stream keeps no
+    state. With ``late_rows_dir`` the late rows themselves are also appended there, apart from the
+    counts. Read the result with :func:`read_daily_quality`.
     """
     stream = read_landing(spark, landing_dir, LISTINGS_SCHEMA, max_files_per_trigger)
-    counts = daily_counts(stream, late_after_hours, spec)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/counts")
-        .foreachBatch(_write_day_updates(output_dir))
-    )
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer
-    queries = [writer.start()]
+    table = daily_quality_table(spark, output_dir)
+    queries = [write_batches(
+        stream, lambda batch, batch_id: table.write(daily_counts(batch, late_after_hours, spec), batch_id),
+        f"{checkpoint_dir.rstrip('/')}/counts", until_caught_up)]
     if late_rows_dir:
         queries.append(late_listings_stream(
             spark, landing_dir, late_rows_dir, f"{checkpoint_dir.rstrip('/')}/late", late_after_hours,
@@ -108,13 +109,51 @@ def daily_quality_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest counts of every day written by :func:`daily_quality_stream`."""
-    updates = spark.read.parquet(output_dir)
-    latest = F.max_by(F.struct(*DAILY_COLUMNS), F.col("batch_id"))
-    return (
-        updates.groupBy("listing_day").agg(latest.alias("c"))
-        .select("listing_day", *[F.col(f"c.{c}").alias(c) for c in DAILY_COLUMNS])
-    )
+    """The counts so far of every day written by :func:`daily_quality_stream`."""
+    return daily_quality_table(spark, output_dir).read()
+
+
+def merged_daily_quality(spark: SparkSession, output_dir: str, late_rows_dir: str) -> DataFrame:
+    """Day counts with ``late_rows`` counted from the late rows themselves, one row per day."""
+    late = (late_listings_table(spark, late_rows_dir).read()
+            .select(utc_day(F.col("listed_at")).alias("listing_day"), F.lit(0).cast("long").alias("on_time_rows"),
+                    F.lit(0).cast("long").alias("clean_on_time_rows"), F.lit(1).cast("long").alias("late_rows")))
+    on_time = read_daily_quality(spark, output_dir).withColumn("late_rows", F.lit(0).cast("long"))
+    return _sums_per_day(on_time.unionByName(late))
+
+
+def _newest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per listing: its latest delivery whole, and the sum of ``deliveries``."""
+    rest = [f.name for f in LISTINGS_SCHEMA.fields if f.name not in ("listing_id", "ingested_at")]
+    newest = rows.groupBy("listing_id").agg(
+        F.max(F.struct("ingested_at", *rest)).alias("newest"), F.sum("deliveries").alias("deliveries"))
+    return newest.select("listing_id", *[F.col("newest")[f.name].alias(f.name) for f in LISTINGS_SCHEMA.fields[1:]], "deliveries")
+
+
+def current_listings_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The listings written by :func:`current_listings_stream`: ``read`` gives one row per listing."""
+    return BatchTable(spark, output_dir, CURRENT_SCHEMA, _newest_deliveries)
+
+
+def current_listings_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                            max_files_per_trigger: int | None = None, until_caught_up: bool = True,
+                            merge_every: int | None = None) -> StreamingQuery:
+    """Keep one row per listing in ``output_dir``: its newest delivery, and how many there were.
+
+    A batch writes only the listings that it brings, each once, so a listing delivered very often costs
+    one row per task and batch. Readers put the batches together; the newest delivery replaces an older
+    one whole, NULLs included, in whatever order they arrive. With ``merge_every`` the stream itself
+    merges its past batches after every so many. Read the table with :func:`current_listings_table`.
+    """
+    table = current_listings_table(spark, output_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.withColumn("deliveries", F.lit(1).cast("long")), batch_id)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            table.merge()
+
+    stream = read_landing(spark, landing_dir, LISTINGS_SCHEMA, max_files_per_trigger)
+    return write_batches(stream, write, checkpoint_dir, until_caught_up)
 
 
 # Reference SQL (DuckDB) of `read_late_listings` once all of `car_listings` has arrived.
@@ -142,3 +181,9 @@ SELECT listing_day,
        count(*) FILTER (WHERE late) AS late_rows
 FROM x GROUP BY listing_day
 """
+
+# Reference SQL (DuckDB) of the table that `current_listings_stream` keeps once all of `car_listings` has arrived.
+CURRENT_LISTINGS_SQL = """
+SELECT DISTINCT ON (listing_id) *, count(*) OVER (PARTITION BY listing_id) AS deliveries
+FROM car_listings ORDER BY listing_id, ingested_at DESC
+"""
