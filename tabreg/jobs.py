@@ -8,11 +8,13 @@ shared checkpoint folder, in a fresh sub-folder per call.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg import workspace
 from tabreg.operators import cleaning, drift, features, feed, market, quality, regression, sketches, splits
-from tabreg.plans import scoring, training
+from tabreg.plans import backtest, partner_load, scoring, training, tuning
 from tabreg.sources import csv_files
 from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
@@ -102,6 +104,12 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_quality(read_feed(spark, data_dir))
 
 
+def load_partner_listings(spark: SparkSession, data_dir: str, namespace: str = "partner_listings") -> DataFrame:
+    """Load the newest complete record of each listing; the others go to ``namespace.quarantine``."""
+    location = workspace.new_folder(spark, "partner_listings")
+    return partner_load.load_partner_listings(read_feed(spark, data_dir), namespace, location)[0]
+
+
 def train_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the price model on the partner CSV lines."""
     return train_from_lines(read_feed(spark, data_dir))
@@ -277,12 +285,15 @@ def held_out_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = (*ROW_ID, "car_name")
     cleaned = training.model_columns(_cleaned(spark, data_dir), keep=keep)
     cleaned = splits.add_split_draw(cleaned, column=training.DRAW).persist()
-    run, scored = training.train_on_cleaned(cleaned, keep=keep, draw=training.DRAW)
-    errors = regression.prediction_errors(scored.where(scored["side"] == "test"), keep=keep)
     path = workspace.new_folder(spark, "held_out_errors")
-    errors.write.parquet(path)
-    run.release()
-    cleaned.unpersist()
+    try:
+        run, scored = training.train_on_cleaned(cleaned, keep=keep, draw=training.DRAW)
+        try:
+            regression.prediction_errors(scored.where(scored["side"] == "test"), keep=keep).write.parquet(path)
+        finally:
+            run.release()
+    finally:
+        cleaned.unpersist()
     return spark.read.parquet(path)
 
 
@@ -318,6 +329,34 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(model, read_requests(spark, data_dir))
 
 
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price model would have priced each month of 2025, learned from what came before."""
+    return backtest.backtest_by_month(read_listings(spark, data_dir), date(2025, 1, 1))
+
+
+def tune_price_regression(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Compare twelve regularisations of the price model and save the best, fitted on all listings."""
+    comparison, model = tuning.tune_regression(
+        read_listings(spark, data_dir), reg_params=(0.3, 1000, 10_000, 100_000), elastic_net_params=(0, 0.8, 1))
+    if model is not None:
+        save_model(model, model_path or f"{workspace.new_folder(spark, 'tuned_model')}/model")
+    return comparison
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled retraining of November and December 2025, from no saved model on."""
+    path = f"{workspace.new_folder(spark, 'promoted_model')}/model"
+    saved = []
+
+    def save(model):
+        save_model(model, path)
+        saved.append(path)
+
+    return backtest.retrain_and_promote(
+        read_listings(spark, data_dir), backtest.months_from(date(2025, 11, 1), 2),
+        load=lambda: load_model(path) if saved else None, save=save)
+
+
 # --- reference SQL (DuckDB) of the jobs above whose results are exact -------------------
 # Each runs over views named after the stored tables.
 
@@ -361,3 +400,7 @@ FEED_FILE_QUALITY_SQL = feed.FEED_FILE_QUALITY_SQL
 DAILY_QUALITY_SQL = listing_streams.DAILY_QUALITY_SQL
 LATE_LISTINGS_SQL = listing_streams.LATE_LISTINGS_SQL
 CURRENT_LISTINGS_SQL = listing_streams.CURRENT_LISTINGS_SQL
+PARTNER_LISTINGS_SQL = _with({
+    name: sql.replace("file_name, line_no", "line_id, file_name, line_no")
+    for name, sql in {**_RECORDS, "cleaned": feed.CLEAN_FEED_SQL}.items()
+}, partner_load.LOADED_LISTINGS_SQL)

@@ -114,18 +114,22 @@ def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
     else:
         sided = split_random(assembled, split, draw=draw)
     sided = sided.select(*keep, spec.label, spec.features_column, "side").persist()
-    regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
-    scored = regression.transform(sided)
-    is_test = F.col("side") == "test"
-    stats = scored.agg(
-        F.count_if(F.col("side") == "train").alias("train_rows"),
-        *metric_columns(spec.label, spec.prediction_column, where=is_test),
-    ).first()
-    run = TrainedRun(
-        clean_rows=clean_rows, train_rows=stats["train_rows"], test_rows=stats["n"],
-        rmse=stats["rmse"], r2=stats["r2"], stages=stages, regression=regression,
-        findings=findings, cached=sided,
-    )
+    try:
+        regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
+        scored = regression.transform(sided)
+        is_test = F.col("side") == "test"
+        stats = scored.agg(
+            F.count_if(F.col("side") == "train").alias("train_rows"),
+            *metric_columns(spec.label, spec.prediction_column, where=is_test),
+        ).first()
+        run = TrainedRun(
+            clean_rows=clean_rows, train_rows=stats["train_rows"], test_rows=stats["n"],
+            rmse=stats["rmse"], r2=stats["r2"], stages=stages, regression=regression,
+            findings=findings, cached=sided,
+        )
+    except BaseException:
+        sided.unpersist()
+        raise
     return run, scored
 
 
@@ -191,22 +195,26 @@ def full_training_run(raw: DataFrame, model_path: str, reports_dir: str | None =
     spark = raw.sparkSession
     raw_rows = row_count(raw).first()["rows"]
     cleaned = add_split_draw(clean(raw, spec), split, DRAW).persist()
-    reports: dict[str, DataFrame] = {
-        "raw_count": spark.createDataFrame([(raw_rows, raw_rows == 0)], "rows BIGINT, is_empty BOOLEAN"),
-        "raw_schema": schema_report(raw),
-        "raw_preview": preview(raw, 10),
-        "clean_describe": describe(cleaned.drop(DRAW)),
-        "clean_nulls": null_profile(cleaned, spec),
-    }
-    row_id = tuple(c for c in ("listing_id", "ingested_at", "car_name") if c in cleaned.columns)
-    run, scored = train_on_cleaned(cleaned, spec, params, split, keep=row_id, draw=DRAW)
-    reports["coefficients"] = coefficient_report(spark, run.regression, spec)
-    reports["test_errors"] = prediction_errors(scored.where(F.col("side") == "test"), spec, keep=row_id)
-    if reports_dir:
-        reports = write_reports(reports, reports_dir)
-    save_model(run.model, model_path)
-    run.release()
-    cleaned.unpersist()
+    try:
+        reports: dict[str, DataFrame] = {
+            "raw_count": spark.createDataFrame([(raw_rows, raw_rows == 0)], "rows BIGINT, is_empty BOOLEAN"),
+            "raw_schema": schema_report(raw),
+            "raw_preview": preview(raw, 10),
+            "clean_describe": describe(cleaned.drop(DRAW)),
+            "clean_nulls": null_profile(cleaned, spec),
+        }
+        row_id = tuple(c for c in ("listing_id", "ingested_at", "car_name") if c in cleaned.columns)
+        run, scored = train_on_cleaned(cleaned, spec, params, split, keep=row_id, draw=DRAW)
+        try:
+            reports["coefficients"] = coefficient_report(spark, run.regression, spec)
+            reports["test_errors"] = prediction_errors(scored.where(F.col("side") == "test"), spec, keep=row_id)
+            if reports_dir:
+                reports = write_reports(reports, reports_dir)
+            save_model(run.model, model_path)
+        finally:
+            run.release()
+    finally:
+        cleaned.unpersist()
     summary = spark.createDataFrame(
         [(raw_rows, run.clean_rows, len(spec.feature_columns), run.train_rows,
           run.test_rows, run.rmse, run.r2, model_path)],
