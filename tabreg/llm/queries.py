@@ -17,6 +17,7 @@ from tabreg.llm.packing import pack
 from tabreg.llm.repeated_passages import remove_repeated_passages
 from tabreg.llm.secrets import KNOWN_FORMS, find_secrets, spans_as_text
 from tabreg.llm.store import remainder
+from tabreg.llm.token_alignment import align_tokens, rate_links
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,15 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return near_copies(_documents(spark, data_dir))
+
+
+def piece_model() -> str:
+    """The SentencePiece model file in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document, and how usual their pairs are."""
+    aligned = align_tokens(_documents(spark, data_dir), byte_vocabulary(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
