@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.exact_copies import exact_copies
+from tabreg.llm.filter_audit import audit_filters, failed_filters
 from tabreg.llm.hamming_search import nearest_codes, sign_codes
 from tabreg.llm.language import fit_context_trees, predict_languages
 from tabreg.llm.mixing import mix_sources
@@ -94,3 +95,8 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = align_tokens(_documents(spark, data_dir), byte_vocabulary(), piece_model())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every place of every order."""
+    return audit_filters(failed_filters(_documents(spark, data_dir)), spark.read.parquet(f"{data_dir}/labels.parquet"))

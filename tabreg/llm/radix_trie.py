@@ -47,7 +47,8 @@ class RadixTrie:
         self._root = _Node(b"")
         self.held = 0
 
-    def add(self, text: bytes, identifier: int | None, rows: int = 1) -> None:
+    def add(self, text: bytes, identifier: int | None, rows: int = 1) -> Owner:
+        """Insert a string, or count another row of it; returns what its terminal node stores."""
         node, at = self._root, 0
         while at < len(text):
             child = node.children.get(text[at])
@@ -67,6 +68,7 @@ class RadixTrie:
             node.owner = Owner(identifier, rows)
         else:
             node.owner.add(identifier, rows)
+        return node.owner
 
     def drain(self) -> Iterator[tuple[bytes, Owner]]:
         """Take out every string with its owner."""
