@@ -19,6 +19,13 @@ from tabreg.llm.repeated_passages import remove_repeated_passages
 from tabreg.llm.secrets import KNOWN_FORMS, find_secrets, spans_as_text
 from tabreg.llm.store import remainder
 from tabreg.llm.token_alignment import align_tokens, rate_links
+from tabreg.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+
+#: Hosts and paths that are allowed or blocked by hand.
+PAGE_RULES = [
+    Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/"),
+]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +107,8 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each source, at every place of every order."""
     return audit_filters(failed_filters(_documents(spark, data_dir)), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked by its URL."""
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), PAGE_RULES)
