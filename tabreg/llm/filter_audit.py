@@ -27,7 +27,7 @@ _TASK_BYTES = 32 << 20
 _JUDGED = pa.schema([("doc_id", pa.int64()), ("part", pa.string()), ("failed", pa.string()), ("text", pa.binary()), ("range", pa.int32())])
 
 
-def range_edges(texts: DataFrame, range_bytes: int = 8 << 20, most_ranges: int = 10_000, per_range: int = 5,
+def range_edges(texts: DataFrame, range_bytes: int = 1 << 20, most_ranges: int = 10_000, per_range: int = 5,
                 prefix_chars: int = 1000) -> list[bytes]:
     """Where ranges of the column ``text`` begin, each as short as tells it from the text before it.
 
@@ -50,7 +50,7 @@ def range_edges(texts: DataFrame, range_bytes: int = 8 << 20, most_ranges: int =
 
 def failed_filters(docs: DataFrame, least_words: int = 50, least_distinct: int = 65, most_capitals: int = 5,
                    symbols: str = "#$%&*|", id_col: str = "doc_id", text_col: str = "text",
-                   part_col: str = "source", range_bytes: int = 8 << 20, task_rows: int = 100_000) -> DataFrame:
+                   part_col: str = "source", range_bytes: int = 1 << 20, task_rows: int = 100_000) -> DataFrame:
     """One row per document: ``doc_id, part, failed``, the letters of all filters that its text fails.
 
     A: fewer than ``least_words`` words. B: under ``least_distinct`` percent of the words are distinct. C:

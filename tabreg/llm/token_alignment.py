@@ -8,8 +8,11 @@ piece is aligned once per worker.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,10 @@ from tabreg.llm.words import in_chunks
 
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _BLANK_MARK = "▁"
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 250_000
 _LONGEST_CACHED = 64
+#: A task aligns about so many bytes of text at once, which bounds its memory.
+_CHUNK_BYTES = 1 << 20
 _PAIR = np.dtype("<i8")
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 _RATED = "n_best long, count_sum long"
@@ -57,18 +62,21 @@ class Aligner:
     """Aligns texts under a byte-level BPE definition (a) and a SentencePiece model (b)."""
 
     def __init__(self, byte_definition: str, piece_model: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self._a = Tokenizer.from_str(byte_definition)
         self._a.encode_special_tokens = True
         values = _byte_values()
-        self._a_bytes = {i: bytes(values[c] for c in entry) if set(entry) <= values.keys() else entry.encode()
-                         for entry, i in self._a.get_vocab().items()}
+        self._a_bytes = [b""] * (max(self._a.get_vocab().values()) + 1)
+        for entry, i in self._a.get_vocab().items():
+            self._a_bytes[i] = bytes(values[c] for c in entry) if set(entry) <= values.keys() else entry.encode()
         self._b = SentencePieceProcessor(model_proto=piece_model)
         entries = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(entry[3:-1], 16)]) if self._b.is_byte(i) else entry.replace(_BLANK_MARK, " ").encode()
                          for i, entry in enumerate(entries)]
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, one))) for one in (self._a_bytes, self._b_bytes))
         #: Without entries that go on after a blank, texts can be cut at single blanks.
         self._cuts = not any(_BLANK_MARK in entry.lstrip(_BLANK_MARK) for entry in entries)
         self._cache: dict[str, tuple | None] = {}
@@ -76,11 +84,13 @@ class Aligner:
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
         """Per text ``(groups, links, n_a, n_b, n_groups)``, or None if tokens don't spell out blank + text."""
         pieces = [(_SINGLE_BLANK.split(text) if self._cuts else [text]) if text else [] for text in texts]
+        wanted = set().union(*pieces)
+        missing = list(wanted.difference(self._cache))
         if len(self._cache) > _CACHED_PIECES:
-            self._cache = {}
-        missing = list(set().union(*pieces).difference(self._cache)) if pieces else []
-        for start in range(0, len(missing), 20_000):
-            self._add(missing[start:start + 20_000])
+            # Pieces that are often used are in this chunk too.
+            self._cache = {piece: self._cache[piece] for piece in wanted.intersection(self._cache)}
+        for start in range(0, len(missing), 5_000):
+            self._add(missing[start:start + 5_000])
         for parts in pieces:
             found = [self._cache[part] for part in parts]
             if not found or None in found:
@@ -107,27 +117,28 @@ class Aligner:
 
     def _align_together(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> None:
         """Align many pieces as if they were one text; both tokenizers have an edge between pieces."""
-        a_ids, b_ids = np.concatenate(a), np.concatenate(b)
-        a_ends = np.cumsum([len(self._a_bytes[i]) for ids in a for i in ids])
-        b_ends = np.cumsum([len(self._b_bytes[i]) for ids in b for i in ids])
+        a_ids, b_ids = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
         group = coalesced(np.r_[0, a_ends[:-1], 0, b_ends[:-1]], np.r_[a_ends, b_ends])
         left, right = overlaps(a_ends, b_ends)
         together = a_ends[left] == b_ends[right]
-        left, right = left[together], right[together]
-        pairs = a_ids[left].astype(_PAIR) << 32 | b_ids[right]
-
-        n_groups = int(group[-1]) + 1
-        a_cuts = np.searchsorted(group[:len(a_ids)], np.arange(n_groups + 1)).tolist()
-        b_cuts = np.searchsorted(group[len(a_ids):], np.arange(n_groups + 1)).tolist()
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        texts = [",".join(a_text[a0:a1]) + "|" + ",".join(b_text[b0:b1])
-                 for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        a_last = np.cumsum([len(ids) for ids in a])
-        group_cuts = [0, *(group[a_last - 1] + 1).tolist()]
-        link_cuts = [0, *np.searchsorted(left, a_last).tolist()]
+        left = left[together]
+        pairs = (a_ids[left] << 32 | b_ids[right[together]]).astype(_PAIR).tobytes()
+
+        # Every id in reading order, a before b in each group, with the sign that follows it.
+        side = 2 * group + (np.arange(len(group)) >= len(a_ids))
+        order = np.argsort(side, kind="stable")
+        same_side, same_group = (np.diff(of[order], append=-1) == 0 for of in (side, group))
+        signs = np.where(same_side, 0, np.where(same_group, 1, 2))
+        shown = list(map(add, map(str, np.r_[a_ids, b_ids][order].tolist()), map(",|;".__getitem__, signs.tolist())))
+
+        a_last = np.cumsum(list(map(len, a)))
+        tokens = [0, *(a_last + np.cumsum(list(map(len, b)))).tolist()]
+        groups = [0, *(group[a_last - 1] + 1).tolist()]
+        links = [0, *(np.searchsorted(left, a_last) * _PAIR.itemsize).tolist()]
         for i, piece in enumerate(pieces):
-            g0, g1 = group_cuts[i], group_cuts[i + 1]
-            self._cache[piece] = (";".join(texts[g0:g1]), pairs[link_cuts[i]:link_cuts[i + 1]].tobytes(), len(a[i]), len(b[i]), g1 - g0)
+            self._cache[piece] = ("".join(shown[tokens[i]:tokens[i + 1]])[:-1], pairs[links[i]:links[i + 1]],
+                                  len(a[i]), len(b[i]), groups[i + 1] - groups[i])
 
 
 _ALIGNERS: dict[int, Aligner] = {}
@@ -153,7 +164,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
         if key not in _ALIGNERS:
             _ALIGNERS[key] = Aligner(*files.value)
         for batch in batches:
-            for part in in_chunks(batch, "text"):
+            for part in in_chunks(batch, "text", _CHUNK_BYTES):
                 rows = [row or ("", b"", 0, 0, 0) for row in _ALIGNERS[key].align(part["text"].to_pylist())]
                 groups, links, n_a, n_b, n_groups = zip(*rows)
                 yield pa.RecordBatch.from_pydict({
