@@ -12,7 +12,7 @@ from functools import reduce
 from itertools import combinations
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import stored
@@ -45,8 +45,11 @@ def _segments(n_codes: int, n_words: int) -> list[tuple[int, int, int]]:
     return [(word, a, b - a) for word in range(n_words) for a, b in zip(edges, edges[1:])]
 
 
-def _masks(width: int, radius: int) -> list[int]:
-    return [sum(1 << bit for bit in bits) for bits in combinations(range(width), radius)]
+def _masks(spark: SparkSession, segments: list[tuple[int, int, int]], radius: int) -> DataFrame:
+    """``width, mask``: every way to change ``radius`` bits of a segment of each width."""
+    widths = {width for _, _, width in segments}
+    return spark.createDataFrame([(width, sum(1 << bit for bit in bits)) for width in widths for bits in combinations(range(width), radius)],
+                                 "width int, mask long")
 
 
 def _word(code: Column, word: int) -> Column:
@@ -59,7 +62,7 @@ def _distance(a: Column, b: Column, n_words: int) -> Column:
 
 
 def _values(code: Column, segments: list[tuple[int, int, int]]) -> Column:
-    return F.array(*[F.struct(F.lit(number).alias("segment"), F.shiftrightunsigned(_word(code, word), first).bitwiseAND(
+    return F.array(*[F.struct(F.lit(number).alias("segment"), F.lit(width).alias("width"), F.shiftrightunsigned(_word(code, word), first).bitwiseAND(
         F.lit((1 << width) - 1)).alias("value")) for number, (word, first, width) in enumerate(segments)])
 
 
@@ -68,11 +71,12 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Exact in Hamming distance; of equal distances the smaller identifier comes first. A query that
     is itself in ``codes`` finds itself. With fewer than k rows in ``codes`` all are returned. Rows
-    with a NULL code take no part. Equal codes are searched once and only their k smallest
-    identifiers are carried, which is all that a result can use. Codes are arrays of 64-bit words;
+    with a NULL identifier or code take no part, and rows that repeat both identifier and code count once. Equal
+    codes are searched once and only their k smallest identifiers are carried, which is all that a
+    result can use. Codes are arrays of 64-bit words;
     of two lengths, the shorter one goes on with zeros.
     """
-    codes, queries = (rows.where("code IS NOT NULL").select("id", "code") for rows in (codes, queries))
+    codes, queries = (rows.where("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct() for rows in (codes, queries))
     by_id = Window.partitionBy("code").orderBy("id")
     index = stored(
         codes.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
@@ -83,21 +87,20 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     open_queries = stored(queries.select(F.col("code").alias("query")).distinct(), "search")
     n_words = max(1, longest or 0, open_queries.agg(F.max(F.size("query"))).first()[0] or 0)
     segments = _segments(n_codes, n_words)
-    table = index.select(F.explode(_values(F.col("code"), segments)).alias("at"), "code", "ids").select("at.*", "code", "ids")
+    table = index.select(F.inline(_values(F.col("code"), segments)), "code", "ids").drop("width")
 
-    best = Window.partitionBy("query").orderBy("distance", "id")
+    best = Window.partitionBy("query").orderBy("distance", "id", "code")
     found, done = None, []
     for radius in range(max(width for _, _, width in segments) + 1 if wanted else 0):
-        masks = F.create_map(*[x for number, (_, _, width) in enumerate(segments)
-                               for x in (F.lit(number), F.array(*map(F.lit, _masks(width, radius))).cast("array<long>"))])
         probes = (
-            open_queries.select("query", F.explode(_values(F.col("query"), segments)).alias("at"))
-            .select("query", "at.segment", "at.value", F.explode(F.element_at(masks, F.col("at.segment"))).alias("mask"))
+            open_queries.select("query", F.inline(_values(F.col("query"), segments)))
+            .join(F.broadcast(_masks(codes.sparkSession, segments, radius)), "width")
             .select("query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
         )
+        # Spark can't tell how many probes there are, so it must not choose to broadcast a side.
         near = (
-            probes.join(table, ["segment", "value"])
-            .select("query", _distance(F.col("query"), F.col("code"), n_words).alias("distance"),
+            probes.join(table.hint("merge"), ["segment", "value"])
+            .select("query", "code", _distance(F.col("query"), F.col("code"), n_words).alias("distance"),
                     F.explode("ids").alias("id"))
         )
         near = near if found is None else near.unionByName(found)
@@ -107,7 +110,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         top = stored(top.withColumn("done", (F.count("*").over(reached) >= wanted)
                                     & (F.max("distance").over(reached) <= covered)), "search")
         done.append(top.where("done"))
-        found = top.where("NOT done").select("query", "distance", "id")
+        found = top.where("NOT done").select("query", "code", "distance", "id")
         open_queries = open_queries.join(top.where("done").select("query").distinct(), "query", "left_anti")
         if open_queries.isEmpty():
             break

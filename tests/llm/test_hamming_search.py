@@ -40,3 +40,13 @@ def test_vectors_of_any_length_are_found(spark):
     signs = {i: sum(1 << place for place, x in enumerate(vector) if x > 0) for i, vector in rows}
     assert got == {(query, place + 1): found for query in range(0, 200, 50) for place, found in enumerate(
         sorted(((signs[query] ^ c).bit_count(), i) for i, c in signs.items())[:5])}
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(1, [7])] * 5 + [(1, [6]), (1, [-9]), (2, [5]), (3, [-1]), (4, [0])] * 2 + [(None, [7])]
+    codes = spark.createDataFrame([(*row, 0, "x", [1]) for row in rows],
+                                  "id long, code array<long>, distance int, query string, ids array<int>")
+    got = [(r["query_id"], r["rank"], r["id"], r["distance"]) for r in nearest_codes(codes, codes.where("id = 4"), 3).collect()]
+    assert sorted(got) == [(4, 1, 4, 0), (4, 2, 1, 2), (4, 3, 2, 2)]
+    assert nearest_codes(codes.where("id = 4"), codes.where("id = 4"), 3).count() == 1
+    assert [r["id"] for r in nearest_codes(codes, codes.where("code = array(7L)"), 10).orderBy("rank").collect()] == [1, 1, 2, 4, 1, 3]
