@@ -1,13 +1,13 @@
-"""Score texts with a bigram model whose exact counts are dealt out by key range.
+"""Score texts with a bigram model whose pair counts lie in log-frequency Bloom filters.
 
 The texts are dealt into groups. A group asks for the counts of its distinct words and pairs and, in
-the same message, says how often its training texts hold them. Each range of keys adds these up and
-answers every group in the order of its keys, so no worker needs to hold the whole model.
+the same message, says how often its training texts hold them. Each range of keys adds these up, keeps
+the pairs in a filter of its own, and answers every group in the order of its keys. The model grows
+with the corpus, and no worker needs to hold all of it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,20 +15,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.llm.count_filter import CountFilter
 from tabreg.llm.postings import BLOCKS, blocks, by_range, range_bits, ranges, starts_of
 from tabreg.llm.store import stored
 from tabreg.llm.words import Words, hash_words, in_chunks
 
 #: A key that a group asks for, and how often the group's training texts hold it.
 _USE = np.dtype([("key", "<u8"), ("group", "<u4"), ("n", "<u4"), ("is_word", "u1")])
+#: The end of a text, as the hash of a token.
+_END = np.uint64(0x452821E638D01377)
 _BLOCKS = pa.schema([("bucket", pa.int32()), ("ready", pa.bool_()), ("data", pa.binary())])
 _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
 
 
 def _hashed(texts: pa.Table) -> Words:
+    """The tokens of all texts: their words, and an end after each text."""
     parts = [hash_words(part["text"], lower=True) for batch in texts.to_batches() for part in in_chunks(batch, "text")]
-    return Words(np.concatenate([p.hashes for p in parts]), np.r_[0, np.cumsum(np.concatenate([p.counts for p in parts]))])
+    first = np.r_[0, np.cumsum(np.concatenate([p.counts for p in parts]))]
+    return Words(np.insert(np.concatenate([p.hashes for p in parts]), first[1:], _END), first + np.arange(len(first)))
 
 
 def _uses(keys: np.ndarray, learned: np.ndarray, group: int, is_word: int) -> np.ndarray:
@@ -53,9 +58,12 @@ def _answers(uses: np.ndarray, bits: int) -> pa.RecordBatch:
     order = np.argsort(uses["key"], kind="stable")
     starts = starts_of(uses["key"][order])
     sums = np.add.reduceat(uses["n"][order].astype(np.int64), starts)
+    is_word = uses["is_word"][order][starts] > 0
+    of_words = sums[is_word]
+    pairs = uses["key"][order][starts][~is_word]
+    sums[~is_word] = CountFilter(pairs, sums[~is_word]).counts(pairs)
     counts = np.empty(len(uses), dtype=np.int64)
     counts[order] = np.repeat(sums, np.diff(np.r_[starts, len(uses)]))
-    of_words = sums[uses["is_word"][order][starts] > 0]
     cuts = [*starts_of(uses["group"]), len(uses)]
     rest = [0] * (len(cuts) - 2)
     return pa.RecordBatch.from_pydict({
@@ -72,9 +80,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     The model learns from the documents where ``held_out`` is false and scores all of them. Tokens are
     the words, A-Z in lower case, and one end per text. ``base_score`` is the log10 probability under
     word counts c, (c + 0.5) / (N + 0.5 * (V + 1)) each; ``n_known`` counts tokens with c > 0. ``score``
-    is that of the bigram model: (pair + weight * word) / (context + weight), where pair and context are
-    counts and word is the word's probability as in the base. A text's first word and its end have no
-    context. All counts are exact, whatever the size of the corpus.
+    is that of the bigram model: (pair + weight * token) / (context + weight), where pair and context are
+    counts and token is the token's probability as in the base. A text's first token has no context. The
+    counts of single tokens are exact and those of pairs rounded down, so what can follow a word has a
+    probability of 1 at most.
 
     A NULL or empty text is its end alone. Rows without an identifier are learned from, but have NULL
     scores. Rows that repeat an identifier count each in training.
@@ -97,12 +106,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     answers = stored(by_range(texts.groupBy("group").applyInArrow(asked, BLOCKS)).mapInArrow(
         answered, "group long, bucket int, counts binary, tokens long, kinds long"), "scoring")
-    ends = rows.where("NOT held_out").count()
-    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)) + ends, F.coalesce(F.sum("kinds"), F.lit(0)) + int(ends > 0)).first()
+    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     total = tokens + 0.5 * (kinds + 1)
 
     def scored(part: pa.Table, counts: pa.Table) -> pa.Table:
-        return _scores(part, counts, total, ends, weight)
+        return _scores(part, counts, total, weight)
 
     results = texts.groupBy("group").cogroup(answers.select("group", "bucket", "counts").groupBy("group")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
@@ -114,7 +122,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                           known("base_score"), known("score"))
 
 
-def _scores(texts: pa.Table, answers: pa.Table, total: float, ends: int, weight: float) -> pa.Table:
+def _scores(texts: pa.Table, answers: pa.Table, total: float, weight: float) -> pa.Table:
     words, n = _hashed(texts), texts.num_rows
     owner = words.owners()
     pairs, pair_owner, at = words.grams(2)
@@ -129,9 +137,8 @@ def _scores(texts: pa.Table, answers: pa.Table, total: float, ends: int, weight:
     chance = single.copy()
     second = words.first[pair_owner] + at + 1
     chance[second] = (of_pair + weight * single[second]) / (of_word[second - 1] + weight)
-    end = math.log10((ends + 0.5) / total)
     return pa.Table.from_arrays([
-        texts["doc_id"], texts["held_out"], pa.array(words.counts + 1),
-        pa.array(np.bincount(owner[of_word > 0], minlength=n) + int(ends > 0)),
-        pa.array(np.bincount(owner, weights=np.log10(single), minlength=n) + end),
-        pa.array(np.bincount(owner, weights=np.log10(chance), minlength=n) + end)], schema=_SCORES)
+        texts["doc_id"], texts["held_out"], pa.array(words.counts),
+        pa.array(np.bincount(owner[of_word > 0], minlength=n)),
+        pa.array(np.bincount(owner, weights=np.log10(single), minlength=n)),
+        pa.array(np.bincount(owner, weights=np.log10(chance), minlength=n))], schema=_SCORES)
