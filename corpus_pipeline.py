@@ -18,6 +18,10 @@ from tabreg.llm.queries import byte_vocabulary
 from tabreg.llm.store import stored
 
 
+#: Chance alone makes a text look so foreign once in 2**64 times.
+CLEARLY_MORE_BITS = 64
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``; rows without one stay."""
     return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(),
@@ -25,16 +29,17 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents of which a language can be told: only texts without letters go.
+    """Keep documents of which a language can be told.
 
-    Encoded data and languages that no labelled document teaches count as the learned language that
-    is closest, so they stay. Without labelled documents no language can be told, and all texts with
-    letters stay.
+    Texts without letters go, and so do texts that the closest learned language codes in clearly more
+    bits than they have: encoded data, and scripts that no labelled document teaches. Other languages
+    in a known script stay. Without labelled documents all texts with letters stay.
     """
     trees = fit_context_trees(docs)
     if not trees.languages:
         return _without(docs, docs.where(~has_letters()))
-    return _without(docs, predict_languages(docs, trees).where(F.col("lang_pred") == UNDETERMINED))
+    foreign = F.col("code_bits") > 8 * F.col("text_bytes") + CLEARLY_MORE_BITS
+    return _without(docs, predict_languages(docs, trees).where((F.col("lang_pred") == UNDETERMINED) | foreign))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
