@@ -19,7 +19,7 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 def canonical_json(value: object) -> str:
     """JSON with sorted keys, no blanks and no escapes beyond the necessary ones."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def argument_problems(arguments: object, schema: dict) -> list[str]:
@@ -87,7 +87,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     Of calls, or results, that repeat an identifier in a conversation, the first by turn counts.
     Rows without a conversation or call identifier cannot be linked and are left out, as are results
-    of unknown calls. NULL arguments count as ``{}``.
+    of unknown calls. NULL arguments count as ``{}``. Arguments that cannot be written as JSON again (no
+    JSON, ``NaN``, half a surrogate pair, numbers out of range, or very deep nesting) are a problem of their
+    call, and the record holds their text.
     """
     keys = ["conv_id", "call_id"]
     linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
@@ -121,18 +123,38 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     return rows.orderBy("conv_id", F.col("depth").asc_nulls_last(), "turn", "call_id").mapInPandas(written, schema)
 
 
-def _record(row, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
-    problems = [f"reference to unknown call {name}" for name in row.lost]
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _read_arguments(text: str) -> tuple[object, str | None]:
+    """The arguments, or their text with the reason why they cannot be written as JSON again."""
+    try:
+        arguments = json.loads(text, parse_constant=_no_constant)
+    except ValueError:
+        return text, "arguments: not JSON"
+    except RecursionError:
+        return text, "arguments: nested too deeply"
     try:
-        arguments = json.loads(row.arguments)
+        canonical_json([[arguments]]).encode()  # as deep as in a record
+    except UnicodeEncodeError:
+        return text, "arguments: half of a surrogate pair"
     except ValueError:
-        arguments = row.arguments
-        problems.append("arguments: not JSON")
+        return text, "arguments: a number out of range"
+    except RecursionError:
+        return text, "arguments: nested too deeply"
+    return arguments, None
+
+
+def _record(row, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
+    problems = [f"reference to unknown call {name}" for name in row.lost]
+    arguments, unreadable = _read_arguments(row.arguments)
+    if unreadable:
+        problems.append(unreadable)
+    elif row.tool in schemas:
+        problems += argument_problems(arguments, schemas[row.tool])
     else:
-        if row.tool in schemas:
-            problems += argument_problems(arguments, schemas[row.tool])
-        else:
-            problems.append("unknown tool")
+        problems.append("unknown tool")
     record = {"arguments": arguments, "id": row.call_id, "name": row.tool}
     if row.answered:
         record["result"] = row.content

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tabreg.llm.tool_calls import argument_problems, canonical_json, link_tool_calls
 
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": "integer"}, "b": {"type": "number"}, "how": {"enum": ["up", "down"]}},
@@ -43,3 +45,17 @@ def test_schema_problems_and_canonical_form():
     assert argument_problems({"a": 1, "b": 1.5, "how": "up"}, SCHEMAS["add"]) == []
     assert argument_problems({"how": "side"}, SCHEMAS["add"]) == ["arguments.a: missing", "arguments.how: not an allowed value"]
     assert canonical_json({"b": [1, 2.5], "a": {"é": None}}) == '{"a":{"é":null},"b":[1,2.5]}'
+
+
+def test_arguments_that_are_no_lasting_json_are_a_problem_of_their_call(spark):
+    # Made-up calls, each with arguments that JSON readers or writers stumble over.
+    odd = {"half": '{"a":"\\ud800"}', "deep": "[" * 200_000 + "]" * 200_000, "nan": '{"a":NaN}', "large": '{"a":1e999}', "text": "{", "fine": '{"a":"\\ud83d\\ude00"}'}
+    calls = spark.createDataFrame([(1, i, name, "t", text, "x") for i, (name, text) in enumerate(odd.items())],
+                                  "conv_id long, turn int, call_id string, tool string, arguments string, record string")
+    results = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string, depth int")
+    got = {r["call_id"]: r for r in link_tool_calls(calls, results, {"t": {"type": "object"}}).collect()}
+    assert {name: r["status"] for name, r in got.items()} == {name: "no_result" if name == "fine" else "invalid" for name in odd}
+    for name, r in got.items():
+        record = json.loads(r["record"], parse_constant=pytest.fail)
+        assert record["arguments"] == ({"a": "\U0001F600"} if name == "fine" else odd[name])
+        assert len(r["problems"]) == (name != "fine")
