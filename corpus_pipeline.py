@@ -55,14 +55,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    A document comes as often as the mix takes it, rounded to whole documents. One without words,
-    or without a number, is no part of a mix and goes.
+    A document comes as often as the mix takes it, rounded to whole documents, and the rows are in the
+    order of the mix. One without words, or without a number, is no part of a mix and goes.
     """
-    times = (mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).alias("times"))
-             .select(F.col("doc_id").alias("mixed_id"), F.floor(F.col("times") + 0.5).cast("int").alias("n_times")).where("n_times > 0"))
-    taken = docs.join(times, docs["doc_id"] == times["mixed_id"])
-    copies = F.explode(F.sequence(F.lit(1), times["n_times"])).alias("number of the copy")
-    return taken.select(*[docs[c] for c in docs.columns], copies).drop("number of the copy")
+    n_times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    places = (mix_sources(docs).where("taken > 0").withColumn("n_times", n_times).where("n_times > 0")
+              .groupBy("doc_id").agg(F.max(F.struct("n_times", "places")).alias("most"))
+              .select(F.col("doc_id").alias("mixed_id"), F.slice("most.places", 1, F.col("most.n_times")).alias("places")))
+    taken = docs.join(places, docs["doc_id"] == places["mixed_id"])
+    ordered = taken.select(*[docs[c] for c in docs.columns], F.explode(places["places"]).alias("place in the mix"))
+    return ordered.orderBy("place in the mix").drop("place in the mix")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

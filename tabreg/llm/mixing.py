@@ -96,12 +96,13 @@ def schedule_slots(targets: DataFrame, block: int) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 repeats: int = 2, most_block_words: int = 1024, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: ``doc_id, size, source, source_size, target, taken``.
+    """One row per document: ``doc_id, size, source, source_size, target, taken, places``.
 
     ``size`` counts the words of the text (NULL: none), ``taken`` the words that the mix takes of
     the document, repeats counted; it never exceeds ``repeats`` times the size. Documents of a
     source are shuffled by a hash of their identifier, so reruns agree. Each source gives its target,
-    rounded to whole words. Documents without words are never taken. Repeated rows count each; an empty table gives no rows.
+    rounded to whole words. ``places`` tells where the mix takes the document, once for each time: the
+    larger, the later. In that order, any stretch of the mix has the target proportions. Documents without words are never taken. Repeated rows count each; an empty table gives no rows.
 
     A slot holds up to ``most_block_words`` words, fewer in small corpora, where a block would be a
     large part of a source.
@@ -133,6 +134,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     return (
         blocks.join(slots, ["source_no", "block"], "left")
         .groupBy("source_no", "group", "place", "doc_id", "size", "source", "source_size", "target")
-        .agg(F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken"))
-        .select("doc_id", "size", "source", "source_size", "target", "taken")
+        .agg(F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken"),
+             F.array_sort(F.collect_set(F.when((F.col("words") > 0) & (F.col("block") == F.expr(f"`from` div {block}")),
+                                               F.col("slot") * block + F.col("from") % block))).alias("places"))
+        .select("doc_id", "size", "source", "source_size", "target", "taken", "places")
     )

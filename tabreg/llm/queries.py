@@ -45,7 +45,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1 takes."""
     return mix_sources(_documents(spark, data_dir)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", "places")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

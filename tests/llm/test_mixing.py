@@ -3,7 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from comparing import multiset
+import corpus_pipeline
+from made_texts import prose
 from tabreg.llm.mixing import mix_sources, schedule_slots
 
 
@@ -39,7 +40,7 @@ def test_sources_come_near_their_targets(make_documents):
         wanted[r["source"]] = r["target"]
     assert wanted == pytest.approx(targets(sizes))
     assert all(abs(taken[s] - wanted[s]) <= max(5, 0.005 * wanted[s]) for s in wanted)
-    assert multiset(mix_sources(docs.repartition(5)).collect()) == multiset(got)
+    assert sorted(map(str, mix_sources(docs.repartition(5)).collect())) == sorted(map(str, got))
 
 
 def test_small_sources_reach_their_targets_beside_large_ones(make_documents):
@@ -63,3 +64,27 @@ def test_any_stretch_of_the_mix_has_the_wanted_proportions(spark):
 def test_empty_tables(make_documents):
     assert mix_sources(make_documents([])).count() == 0
     assert [r["taken"] for r in mix_sources(make_documents([(1, None, None, None)])).collect()] == [0]
+
+
+def shares(rows, stretches):
+    """The share of words that each source has in equal stretches of (place, source, words) rows."""
+    rows = sorted(rows)
+    cut = len(rows) // stretches
+    for start in range(0, cut * stretches, cut):
+        part = rows[start:start + cut]
+        total = sum(words for *_, words in part)
+        yield {source: sum(words for _, s, words in part if s == source) / total for source in "abc"}
+
+
+def test_any_stretch_of_the_mix_has_the_target_proportions(spark, make_documents):
+    docs = make_documents([(i, prose(i, 20 + i % 30), None, "abc"[i % 3]) for i in range(3000)])
+    got = mix_sources(docs).collect()
+    whole = {r["source"]: r["target"] for r in got}
+    total = sum(whole.values())
+    assert all(len(r["places"]) == -(-r["taken"] // r["size"]) for r in got)
+    placed = [(place, r["source"], r["size"]) for r in got for place in r["places"]]
+    for part in shares(placed, 20):
+        assert all(abs(part[source] - whole[source] / total) < 0.05 for source in "abc")
+    mixed = [(i, r["source"], len(r["text"].split())) for i, r in enumerate(corpus_pipeline.mix(spark, docs, "").collect())]
+    for part in shares(mixed, 10):
+        assert all(abs(part[source] - whole[source] / total) < 0.08 for source in "abc")
