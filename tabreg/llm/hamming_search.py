@@ -1,9 +1,9 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
 A code is cut into segments, each with its own hash table. If two codes differ in at most
-m * (r + 1) - 1 places, one of their m segments differs in at most r. The search looks up all
-segment values at distance 0, then 1, and so on, and ends for a query as soon as its k-th best
-distance is covered by that bound.
+m * r + s places, one of their m segments differs in less than r, or one of the first s + 1 in r. The
+search looks up all segment values at distance 0, then 1, and so on. It ends for a query as soon as its
+k-th best distance is covered by that bound, and in its last round looks up only the segments needed.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
 def _segments(n_codes: int, n_words: int) -> list[tuple[int, int, int]]:
     """Word, first bit and width of each segment; about log2(n) bits wide, so lookups stay short."""
-    parts = max(1, round(WORD_BITS / max(4, (max(n_codes, 1)).bit_length())))
+    parts = max(1, round(WORD_BITS / max(4, max(n_codes, 1).bit_length())))
     edges = [round(i * WORD_BITS / parts) for i in range(parts + 1)]
     return [(word, a, b - a) for word in range(n_words) for a, b in zip(edges, edges[1:])]
 
@@ -84,7 +84,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     n_codes = index.count()
     n_ids, longest = index.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.max(F.size("code"))).first()
     wanted = min(k, n_ids)
-    open_queries = stored(queries.select(F.col("code").alias("query")).distinct(), "search")
+    # The k-th best distance so far; no more than that needs to be covered.
+    open_queries = stored(queries.select(F.col("code").alias("query"), F.lit(None).cast("int").alias("farthest")).distinct(), "search")
     n_words = max(1, longest or 0, open_queries.agg(F.max(F.size("query"))).first()[0] or 0)
     segments = _segments(n_codes, n_words)
     table = index.select(F.inline(_values(F.col("code"), segments)), "code", "ids").drop("width")
@@ -93,7 +94,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     found, done = None, []
     for radius in range(max(width for _, _, width in segments) + 1 if wanted else 0):
         probes = (
-            open_queries.select("query", F.inline(_values(F.col("query"), segments)))
+            open_queries.select("query", "farthest", F.inline(_values(F.col("query"), segments)))
+            .where(F.col("farthest").isNull() | (len(segments) * radius + F.col("segment") <= F.col("farthest")))
             .join(F.broadcast(_masks(codes.sparkSession, segments, radius)), "width")
             .select("query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
         )
@@ -107,14 +109,16 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         top = near.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         reached = Window.partitionBy("query")
         covered = len(segments) * (radius + 1) - 1
-        top = stored(top.withColumn("done", (F.count("*").over(reached) >= wanted)
-                                    & (F.max("distance").over(reached) <= covered)), "search")
+        top = stored(
+            top.withColumn("farthest", F.when(F.count("*").over(reached) >= wanted, F.max("distance").over(reached)))
+            .withColumn("done", F.coalesce(F.col("farthest") <= covered, F.lit(False))), "search")
         done.append(top.where("done"))
         found = top.where("NOT done").select("query", "code", "distance", "id")
-        open_queries = open_queries.join(top.where("done").select("query").distinct(), "query", "left_anti")
+        reached_so_far = top.groupBy("query").agg(F.max("farthest").alias("farthest"), F.first("done").alias("done"))
+        open_queries = stored(open_queries.select("query").join(reached_so_far, "query", "left")
+                              .where("done IS NULL OR NOT done").select("query", "farthest"), "search")
         if open_queries.isEmpty():
             break
-        open_queries = stored(open_queries, "search")
     if not done:
         return queries.where("false").selectExpr("id query_id", "0 rank", "id", "0 distance")
     result = done[0]
