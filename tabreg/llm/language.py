@@ -20,6 +20,8 @@ from tabreg.llm.store import text_of
 from tabreg.llm.words import in_chunks
 
 UNDETERMINED = "und"
+#: A task scores about so many bytes of text at once; it holds some ten numbers for each.
+_CHUNK_BYTES = 1 << 20
 
 
 #: Contexts of up to this many bytes; a gram is a context with the byte after it.
@@ -151,7 +153,7 @@ def predict_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_i
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_chunks(batch, "text"):
+            for part in in_chunks(batch, "text", _CHUNK_BYTES):
                 yield _scored(part, shared.value)
 
     return docs.select(
