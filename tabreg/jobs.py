@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg import workspace
 from tabreg.operators import cleaning, drift, features, feed, market, quality, regression, sketches, splits
-from tabreg.plans import backtest, partner_load, scoring, training, tuning
+from tabreg.plans import backtest, estimates, partner_load, scoring, training, tuning
 from tabreg.sources import csv_files
 from tabreg.sources import feed as feed_source
 from tabreg.sources.models import load_model, save_model
@@ -174,6 +174,16 @@ def price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_guide(read_listings(spark, data_dir))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five listings most like each request, as evidence beside its estimate."""
+    return market.comparable_listings(read_requests(spark, data_dir), read_listings(spark, data_dir))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price level of like cars, the first month at 100."""
+    return market.price_index(read_listings(spark, data_dir))
+
+
 # --- splits and features --------------------------------------------------------------
 
 def split_listings_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +339,17 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(model, read_requests(spark, data_dir))
 
 
+def price_incomplete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the requests that batch scoring leaves out, with usual values for their missing numbers."""
+    model = load_model(fit_and_save_price_model(spark, data_dir))
+    return estimates.price_incomplete_requests(model, read_requests(spark, data_dir), read_listings(spark, data_dir))
+
+
+def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for each request with the range that holds for nine in ten listings."""
+    return estimates.price_ranges(read_listings(spark, data_dir), read_requests(spark, data_dir))
+
+
 def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price model would have priced each month of 2025, learned from what came before."""
     return backtest.backtest_by_month(read_listings(spark, data_dir), date(2025, 1, 1))
@@ -382,6 +403,7 @@ VALIDATE_REQUESTS_SQL = quality.VALIDATE_REQUESTS_SQL
 MISSING_REQUEST_COLUMNS_SQL = quality.MISSING_COLUMNS_SQL
 DESCRIBE_LISTINGS_SQL = _with(_CLEAN, quality.DESCRIBE_SQL)
 PRICE_GUIDE_SQL = _with(_CLEAN, market.PRICE_GUIDE_SQL)
+COMPARABLE_LISTINGS_SQL = _with(_CLEAN, market.COMPARABLE_LISTINGS_SQL)
 CATEGORY_VOCABULARY_SQL = _with(_CLEAN, features.CATEGORY_VOCABULARY_SQL)
 LISTING_CATEGORY_INDEXES_SQL = _with(_ENCODED, """
 SELECT listing_id, ingested_at, fuel_index, seller_type_index, transmission_index, owner_index

@@ -17,6 +17,7 @@ CASES = {
     "missing_columns": (jobs.missing_request_columns, jobs.MISSING_REQUEST_COLUMNS_SQL),
     "describe": (jobs.describe_listings, jobs.DESCRIBE_LISTINGS_SQL),
     "price_guide": (jobs.price_guide, jobs.PRICE_GUIDE_SQL),
+    "comparable_listings": (jobs.comparable_listings, jobs.COMPARABLE_LISTINGS_SQL),
     "vocabulary": (jobs.category_vocabulary, jobs.CATEGORY_VOCABULARY_SQL),
     "indexes": (jobs.encode_listing_categories, jobs.LISTING_CATEGORY_INDEXES_SQL),
     "features": (jobs.assemble_listing_features, jobs.LISTING_FEATURES_SQL),
