@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.exact_copies import exact_copies
@@ -50,8 +50,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of each known form."""
-    counts = [F.size(F.filter("known", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{form.kind}")
-              for number, form in enumerate(KNOWN_FORMS)]
+    def count(number: int) -> Column:
+        return F.size(F.filter("known", lambda span: span["kind"] == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{form.kind}") for number, form in enumerate(KNOWN_FORMS)]
     return find_secrets(_documents(spark, data_dir)).select(
         "doc_id", *counts, F.sha2(spans_as_text(F.col("known")), 256).alias("base_sha256"),
         spans_as_text(F.col("spans")).alias("spans"))
