@@ -45,9 +45,9 @@ class BatchTable:
         self._combine = combine
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. One that is complete already, replayed after a restart, is left as it is."""
+        """Store a batch as it is; readers and merges combine. One that is complete already, replayed after a restart, is left as it is."""
         if not any(f.first <= batch_id <= f.last for f in self._complete()):
-            self._store(self._combine(rows) if self._combine else rows, batch_id, batch_id)
+            self._store(rows, batch_id, batch_id)
 
     def read(self) -> DataFrame:
         """Everything written so far. The result can be read until the merge after the next one."""
@@ -55,10 +55,13 @@ class BatchTable:
         if not folders:
             return self._spark.createDataFrame([], self._schema)
         rows = self._rows(folders)
-        return self._combine(rows) if self._combine and len(folders) > 1 else rows
+        merged = len(folders) == 1 and folders[0].first < folders[0].last
+        return self._combine(rows) if self._combine and not merged else rows
 
-    def merge(self) -> None:
-        """Bring all complete batches together in one folder.
+    def merge(self, since: int = 0) -> None:
+        """Bring all complete batches from number ``since`` on together in one folder.
+
+        A folder that also holds earlier batches is left as it is.
 
         Folders that an earlier merge replaced are removed, if this process wrote them; the ones
         replaced now stay until the next merge, for readers that have just begun. Safe beside a running
@@ -66,10 +69,11 @@ class BatchTable:
         """
         found = self._complete()
         current = _widest(found)
-        if len(current) > 1:
-            rows = self._rows(current)
+        chosen = [folder for folder in current if folder.first >= since]
+        if len(chosen) > 1:
+            rows = self._rows(chosen)
             merged = self._combine(rows) if self._combine else rows.hint("rebalance")
-            self._store(merged, current[0].first, current[-1].last)
+            self._store(merged, chosen[0].first, chosen[-1].last)
         for folder in set(found) - set(current):
             if folder.path in _MADE:
                 self._file_system().delete(self._hadoop_path(folder.path), True)
@@ -108,6 +112,18 @@ class BatchTable:
         return self._hadoop_path(self._path).getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def first_to_merge(done: int, merge_every: int, fan_in: int = 32) -> int:
+    """The batch from which to merge once ``done`` batches are stored, a multiple of ``merge_every``.
+
+    Mostly that is the last ``merge_every`` batches; ``fan_in`` merged folders of one width are merged
+    in turn. A row is then rewritten once per width, not with every merge, and few folders remain.
+    """
+    width = merge_every
+    while done % (width * fan_in) == 0:
+        width *= fan_in
+    return done - width
+
+
 def _widest(folders: list[_Folder]) -> list[_Folder]:
     """Folders that hold every batch once, as few as there can be."""
     chosen: list[_Folder] = []

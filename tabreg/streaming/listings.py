@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabreg.functions.time import hours_between, utc_day
 from tabreg.operators.cleaning import clean, extract_numbers, incomplete_condition
 from tabreg.spec import LISTINGS, LISTINGS_SCHEMA, ListingSpec
-from tabreg.streaming.batches import BatchTable
+from tabreg.streaming.batches import BatchTable, first_to_merge
 from tabreg.streaming.common import append_to_files, read_landing, write_batches
 
 DAILY_COLUMNS = ("on_time_rows", "clean_on_time_rows", "late_rows")
@@ -140,17 +140,17 @@ def current_listings_stream(spark: SparkSession, landing_dir: str, output_dir: s
                             merge_every: int | None = None) -> StreamingQuery:
     """Keep one row per listing in ``output_dir``: its newest delivery, and how many there were.
 
-    A batch writes only the listings that it brings, each once, so a listing delivered very often costs
-    one row per task and batch. Readers put the batches together; the newest delivery replaces an older
-    one whole, NULLs included, in whatever order they arrive. With ``merge_every`` the stream itself
-    merges its past batches after every so many. Read the table with :func:`current_listings_table`.
+    A batch writes only the deliveries that it brings. Readers put the batches together; the newest
+    delivery replaces an older one whole, NULLs included, in whatever order they arrive. With
+    ``merge_every`` the stream itself merges its latest batches after every so many, and what it merged
+    now and then, so the work per delivery hardly grows with the table. Read the table with :func:`current_listings_table`.
     """
     table = current_listings_table(spark, output_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.withColumn("deliveries", F.lit(1).cast("long")), batch_id)
         if merge_every and (batch_id + 1) % merge_every == 0:
-            table.merge()
+            table.merge(first_to_merge(batch_id + 1, merge_every))
 
     stream = read_landing(spark, landing_dir, LISTINGS_SCHEMA, max_files_per_trigger)
     return write_batches(stream, write, checkpoint_dir, until_caught_up)

@@ -12,6 +12,7 @@ from tabreg.streaming import (
     BatchTable, current_listings_stream, current_listings_table, daily_counts, daily_quality_stream,
     daily_quality_table, drain, late_listings_table, merged_daily_quality,
 )
+from tabreg.streaming.batches import first_to_merge
 
 
 @pytest.fixture()
@@ -25,6 +26,11 @@ def batch(spark, *rows):
     return spark.createDataFrame(rows, "name string, amount long")
 
 
+def batches_of(table):
+    """First and last batch of every folder that a reader opens."""
+    return [os.path.basename(folder).rpartition("-")[0] for folder in table.folders()]
+
+
 def test_reader_finds_every_batch_once_around_merges(spark, totals):
     assert totals.read().count() == 0
     totals.merge()
@@ -75,6 +81,24 @@ def test_current_listings_in_any_order_and_batching(spark, data_root, scratch):
         assert same_rows(current_listings_table(spark, f"{base}/out").read().collect(), expected)
 
 
+def test_stream_merges_leave_earlier_merged_batches_as_they_are(spark, small_dir, scratch):
+    rows = read_listings(spark, small_dir).limit(60)
+    rows.repartition(6).write.parquet(f"{scratch}/landing")
+    drain(current_listings_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/state", 1, merge_every=2))
+    table = current_listings_table(spark, f"{scratch}/out")
+    assert batches_of(table) == ["0-1", "2-3", "4-5"]
+    assert table.read().agg(F.sum("deliveries")).first()[0] == 60
+
+
+def test_merged_folders_are_merged_in_turn(spark, totals):
+    for done in range(1, 9):
+        totals.write(batch(spark, ("a", 1)), done - 1)
+        if done % 2 == 0:
+            totals.merge(first_to_merge(done, 2, fan_in=3))
+    assert batches_of(totals) == ["0-5", "6-7"]
+    assert totals.read().collect() == [("a", 8)]
+
+
 def test_newest_delivery_replaces_the_older_one_whole(spark, small_dir, scratch):
     row = read_listings(spark, small_dir).where("fuel IS NOT NULL").limit(1)
     later = row.withColumn("fuel", F.lit(None).cast("string")).withColumn("ingested_at", F.expr("ingested_at + interval 1 day"))
