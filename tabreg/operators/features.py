@@ -125,6 +125,11 @@ def assemble(df: DataFrame, stages: PipelineModel) -> DataFrame:
     return stages.transform(df)
 
 
+def assemble_indexed(df: DataFrame, stages: PipelineModel) -> DataFrame:
+    """Attach the feature vector to rows that carry their category indexes already."""
+    return PipelineModel(stages=[s for s in stages.stages if isinstance(s, VectorAssembler)]).transform(df)
+
+
 def feature_columns(assembled: DataFrame, spec: ListingSpec = LISTINGS,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """The feature vector spread into named DOUBLE columns, after the ``keep`` columns."""

@@ -1,8 +1,9 @@
 """Training runs: clean, check, learn features, split, fit and evaluate.
 
 Each run reads its source once: the cleaned rows are persisted and serve the
-quality report and the vocabulary aggregation; the assembled rows with their
-split side are persisted and serve the fit and the evaluation. Every draw of the
+quality report and the vocabulary aggregation; the rows with all features and their
+split side are persisted and serve the fit and the evaluation. They are kept as plain
+columns, which the cache compresses, and become vectors as they are read. Every draw of the
 random split happens before any shuffle, so a recomputed partition (after an
 executor is lost) gets the same sides. Only aggregates reach the driver.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators.cleaning import clean
-from tabreg.operators.features import assemble, fit_feature_stages
+from tabreg.operators.features import assemble, assemble_indexed, fit_feature_stages
 from tabreg.operators.quality import describe, null_profile, preview, row_count, schema_report, validate
 from tabreg.operators.regression import (
     coefficient_report, fit_regression, metric_columns, prediction_errors, price_model,
@@ -113,10 +114,11 @@ def train_on_cleaned(cleaned: DataFrame, spec: ListingSpec = LISTINGS,
         sided = split_by_key(assembled, split_key, split)
     else:
         sided = split_random(assembled, split, draw=draw)
-    sided = sided.select(*keep, spec.label, spec.features_column, "side").persist()
+    sided = sided.select(*dict.fromkeys([*keep, spec.label, *spec.feature_columns, "side"])).persist()
     try:
-        regression = fit_regression(sided.where(F.col("side") == "train"), spec, params)
-        scored = regression.transform(sided)
+        vectors = assemble_indexed(sided, stages).select(*keep, spec.label, spec.features_column, "side")
+        regression = fit_regression(vectors.where(F.col("side") == "train"), spec, params)
+        scored = regression.transform(vectors)
         is_test = F.col("side") == "test"
         stats = scored.agg(
             F.count_if(F.col("side") == "train").alias("train_rows"),

@@ -69,3 +69,11 @@ def test_metrics_are_those_of_the_held_out_rows(spark, small_dir):
     assert run.rmse == pytest.approx(rmse("test"))
     assert run.rmse != pytest.approx(rmse("train"), rel=1e-6)
     run.release()
+
+
+def test_cached_training_rows_stay_narrow(spark, small_dir):
+    cleaned = clean(read_listings(spark, small_dir))
+    run, scored = training.train_on_cleaned(cleaned, keep=("listing_id", "ingested_at", "car_name"), split_key="listing_id")
+    size = run.cached._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size < 160 * scored.count()
+    run.release()
