@@ -2,7 +2,8 @@
 
 Such a vocabulary never joins a word with the blank after it, so a text can be cut before
 single blanks and each unit encoded by itself. Units repeat far more often than texts, and a
-worker encodes each only once while it stays in the cache.
+worker encodes each only once while it stays in the cache. New units are encoded many at a time:
+joined to one text, whose ids are cut where the units end.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 #: Characters with the Unicode property White_Space, as in the vocabulary's own split pattern.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
-_CACHED_UNITS = 400_000
+_WORD = re.compile(f"[{_SPACE}][^{_SPACE}]+")
+_CACHED_UNITS = 1_000_000
 _LONGEST_CACHED = 64
 
 
@@ -29,6 +33,10 @@ class TextEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, added))) if added else None
         self._cache: dict[str, bytes] = {}
+        # Byte-level vocabularies write each byte as one character.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as bytes. Texts that spell out an added token go in whole."""
@@ -40,15 +48,31 @@ class TextEncoder:
         long = []
         for start in range(0, len(missing), 10_000):
             part = missing[start:start + 10_000]
-            for unit, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                cache[unit] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
-                if len(unit) > _LONGEST_CACHED:
-                    long.append(unit)
+            cache.update(self._encode_units(part))
+            long += [unit for unit in part if len(unit) > _LONGEST_CACHED]
         for parts in units:
             yield b"".join(map(cache.__getitem__, parts))
         for unit in long:
             del cache[unit]
 
+    def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
+        words, others = [], []
+        for unit in units:
+            (words if _WORD.fullmatch(unit) else others).append(unit)
+        text = "".join(words)
+        if words and not (self._added and self._added.search(text)):
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            token_ends = np.cumsum(self._n_bytes[ids])
+            word_ends = np.cumsum([len(word.encode()) for word in words])
+            last = np.searchsorted(token_ends, word_ends)
+            # Where a token reaches over the end of a word, the words are encoded one by one.
+            if last[-1] == len(ids) - 1 and np.array_equal(token_ends[last], word_ends):
+                joined, ends = ids.tobytes(), (4 * (last + 1)).tolist()
+                yield from zip(words, map(joined.__getitem__, map(slice, [0, *ends], ends)))
+                units = others
+        for unit, encoding in zip(units, self._tokenizer.encode_batch_fast(units, add_special_tokens=False)):
+            yield unit, np.array(encoding.ids, dtype="<u4").tobytes()
+
 
 _ENCODERS: dict[int, TextEncoder] = {}
 

@@ -26,6 +26,21 @@ def test_cached_units_give_the_ids_of_whole_texts(tokenizer, odd_texts, spark, o
         assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together(tokenizer):
+    encoder = TextEncoder(open(PATH, encoding="utf-8").read())
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    text = "".join(f" word{i}, été{i}\n{i}" for i in range(500))
+    assert np.frombuffer(next(encoder.encode([text])), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) == 1
+
+
 def test_sequences_restore_every_document(make_documents, odd_texts, tokenizer):
     rows = [(i, text) for i, text in enumerate(odd_texts)]
     got = pack(make_documents(rows), PATH, items_per_task=4).collect()
