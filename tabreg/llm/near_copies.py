@@ -90,9 +90,9 @@ def shingle_sets(docs: DataFrame, percent: int, words_each: int, id_col: str, te
         for rows in ranges(batches, _KNOWN):
             rows = rows[np.lexsort((rows["gram"], rows["docs"], rows["doc"]))]
             cuts = np.r_[starts_of(rows["doc"]), len(rows)]
-            out = [_one_set(rows[a:b], percent) for a, b in zip(cuts, cuts[1:])]
-            for start in range(0, len(out), 1000):
-                columns = zip(*out[start:start + 1000])
+            for start in range(0, len(cuts) - 1, 1000):
+                ends = cuts[start:start + 1001]
+                columns = zip(*[_one_set(rows[a:b], percent) for a, b in zip(ends, ends[1:])])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
                     names=["doc_id", "n_shingles", "digest", "grams", "signatures", "parities"])

@@ -62,6 +62,11 @@ def by_range(df: DataFrame) -> DataFrame:
 
 def ranges(batches: Iterator[pa.RecordBatch], dtype: np.dtype, passed: list | None = None) -> Iterator[np.ndarray]:
     """The rows of one range at a time. Blocks marked ready are left to ``passed`` as they are."""
+    def joined() -> np.ndarray:
+        rows = np.concatenate(parts)
+        parts.clear()
+        return rows
+
     current, parts = None, []
     for batch in batches:
         for bucket, ready, data in zip(batch["bucket"].to_pylist(), batch["ready"].to_pylist(), batch["data"]):
@@ -69,12 +74,11 @@ def ranges(batches: Iterator[pa.RecordBatch], dtype: np.dtype, passed: list | No
                 passed.append((bucket, data.as_py()))
                 continue
             if bucket != current and parts:
-                yield np.concatenate(parts)
-                parts = []
+                yield joined()
             current = bucket
             parts.append(unpack(data.as_py(), dtype))
     if parts:
-        yield np.concatenate(parts)
+        yield joined()
 
 
 def forward(passed: list) -> Iterator[pa.RecordBatch]:

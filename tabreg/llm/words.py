@@ -22,6 +22,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Texts are hashed in pieces of about this many bytes, which bounds a task's memory.
 CHUNK_BYTES = 4 << 20
+#: Hashing takes some ten numbers for each byte, so a piece is hashed in parts of about this many bytes.
+_HASHED_BYTES = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -101,6 +103,12 @@ def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def hash_words(texts: pa.Array, lower: bool) -> Words:
     """Hash all words of a binary or string array; NULL counts as an empty text."""
+    parts = [_hashed(part["text"], lower) for part in in_chunks(pa.record_batch([texts], names=["text"]), "text", _HASHED_BYTES)]
+    return Words(np.concatenate([np.zeros(0, dtype=np.uint64), *[part.hashes for part in parts]]),
+                 np.cumsum(np.concatenate([np.zeros(1, dtype=np.int64), *[part.counts for part in parts]])))
+
+
+def _hashed(texts: pa.Array, lower: bool) -> Words:
     texts = texts.cast(pa.large_binary()) if texts.type != pa.large_binary() else texts
     if texts.null_count:
         texts = texts.fill_null(b"")
