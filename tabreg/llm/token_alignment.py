@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,14 @@ from tabreg.llm.words import in_chunks
 
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _BLANK_MARK = "▁"
-_CACHED_PIECES = 250_000
+#: A worker remembers so many pieces that came back, and so many new ones of which most never will.
+_KEPT_PIECES = 120_000
+_NEW_PIECES = 50_000
 _LONGEST_CACHED = 64
 #: A task aligns about so many bytes of text at once, which bounds its memory.
 _CHUNK_BYTES = 1 << 20
+#: A task counts about so many bytes of links at once.
+_LINK_BYTES = 4 << 20
 _PAIR = np.dtype("<i8")
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 _RATED = "n_best long, count_sum long"
@@ -79,43 +82,58 @@ class Aligner:
         self._a_sizes, self._b_sizes = (np.array(list(map(len, one))) for one in (self._a_bytes, self._b_bytes))
         #: Without entries that go on after a blank, texts can be cut at single blanks.
         self._cuts = not any(_BLANK_MARK in entry.lstrip(_BLANK_MARK) for entry in entries)
-        self._cache: dict[str, tuple | None] = {}
+        self._a_shown, self._b_shown = (list(map(str, range(len(one)))) for one in (self._a_bytes, self._b_bytes))
+        self._kept: dict[str, tuple | None] = {}
+        self._new: dict[str, tuple | None] = {}
 
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
         """Per text ``(groups, links, n_a, n_b, n_groups)``, or None if tokens don't spell out blank + text."""
         pieces = [(_SINGLE_BLANK.split(text) if self._cuts else [text]) if text else [] for text in texts]
-        wanted = set().union(*pieces)
-        missing = list(wanted.difference(self._cache))
-        if len(self._cache) > _CACHED_PIECES:
-            # Pieces that are often used are in this chunk too.
-            self._cache = {piece: self._cache[piece] for piece in wanted.intersection(self._cache)}
-        for start in range(0, len(missing), 5_000):
-            self._add(missing[start:start + 5_000])
+        known = self._recalled(set().union(*pieces))
         for parts in pieces:
-            found = [self._cache[part] for part in parts]
+            found = [known[part] for part in parts]
             if not found or None in found:
                 yield None
                 continue
             groups, links, *counts = zip(*found)
             yield ";".join(groups), b"".join(links), *map(sum, counts)
-        for piece in missing:
-            if len(piece) > _LONGEST_CACHED:
-                del self._cache[piece]
 
-    def _add(self, pieces: list[str]) -> None:
+    def _recalled(self, wanted: set[str]) -> dict[str, tuple | None]:
+        """The alignment of each piece, remembered or new."""
+        again = {piece: self._new.pop(piece) for piece in wanted.intersection(self._new)}
+        known = again | {piece: self._kept[piece] for piece in wanted.intersection(self._kept)}
+        if len(self._kept) + len(again) > _KEPT_PIECES:
+            # Pieces that are often used are in this chunk too.
+            self._kept = known.copy()
+        self._kept.update(again)
+        missing = list(wanted.difference(known))
+        if len(self._new) > _NEW_PIECES:
+            self._new = {}
+        for start in range(0, len(missing), 5_000):
+            aligned = self._aligned(missing[start:start + 5_000])
+            known |= aligned
+            self._new.update((piece, row) for piece, row in aligned.items() if len(piece) <= _LONGEST_CACHED)
+        return known
+
+    def _aligned(self, pieces: list[str]) -> dict[str, tuple | None]:
         a = [encoding.ids for encoding in self._a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)]
         b = self._b.encode(pieces, num_threads=1)
-        whole = []
-        for i, piece in enumerate(pieces):
-            spelled = b" " + piece.encode()
-            if b"".join(map(self._a_bytes.__getitem__, a[i])) == spelled == b"".join(map(self._b_bytes.__getitem__, b[i])):
-                whole.append(i)
-            else:
-                self._cache[piece] = None
-        if whole:
-            self._align_together([pieces[i] for i in whole], [a[i] for i in whole], [b[i] for i in whole])
-
-    def _align_together(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        if self._spell(pieces, a, self._a_bytes, self._a_sizes) and self._spell(pieces, b, self._b_bytes, self._b_sizes):
+            return self._align_together(pieces, a, b)
+        whole = [i for i, piece in enumerate(pieces)
+                 if self._spell([piece], [a[i]], self._a_bytes, self._a_sizes) and self._spell([piece], [b[i]], self._b_bytes, self._b_sizes)]
+        rows = self._align_together(*([of[i] for i in whole] for of in (pieces, a, b))) if whole else {}
+        return dict.fromkeys(pieces) | rows
+
+    @staticmethod
+    def _spell(pieces: list[str], ids: list[list[int]], entries: list[bytes], sizes: np.ndarray) -> bool:
+        """Whether the tokens of every piece spell out a blank and the piece."""
+        spelled = [b" " + piece.encode() for piece in pieces]
+        tokens = list(chain.from_iterable(ids))
+        ends = np.cumsum(np.r_[0, sizes[np.array(tokens, dtype=np.int64)]])[np.cumsum(list(map(len, ids)))]
+        return np.array_equal(ends, np.cumsum(list(map(len, spelled)))) and b"".join(map(entries.__getitem__, tokens)) == b"".join(spelled)
+
+    def _align_together(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> dict[str, tuple]:
         """Align many pieces as if they were one text; both tokenizers have an edge between pieces."""
         a_ids, b_ids = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
         a_ends, b_ends = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
@@ -130,15 +148,17 @@ class Aligner:
         order = np.argsort(side, kind="stable")
         same_side, same_group = (np.diff(of[order], append=-1) == 0 for of in (side, group))
         signs = np.where(same_side, 0, np.where(same_group, 1, 2))
-        shown = list(map(add, map(str, np.r_[a_ids, b_ids][order].tolist()), map(",|;".__getitem__, signs.tolist())))
+        ids = [*map(self._a_shown.__getitem__, a_ids.tolist()), *map(self._b_shown.__getitem__, b_ids.tolist())]
+        shown = [""] * (2 * len(ids))
+        shown[::2] = map(ids.__getitem__, order.tolist())
+        shown[1::2] = map(",|;".__getitem__, signs.tolist())
 
         a_last = np.cumsum(list(map(len, a)))
         tokens = [0, *(a_last + np.cumsum(list(map(len, b)))).tolist()]
         groups = [0, *(group[a_last - 1] + 1).tolist()]
         links = [0, *(np.searchsorted(left, a_last) * _PAIR.itemsize).tolist()]
-        for i, piece in enumerate(pieces):
-            self._cache[piece] = ("".join(shown[tokens[i]:tokens[i + 1]])[:-1], pairs[links[i]:links[i + 1]],
-                                  len(a[i]), len(b[i]), groups[i + 1] - groups[i])
+        return {piece: ("".join(shown[2 * tokens[i]:2 * tokens[i + 1] - 1]), pairs[links[i]:links[i + 1]],
+                        len(a[i]), len(b[i]), groups[i + 1] - groups[i]) for i, piece in enumerate(pieces)}
 
 
 _ALIGNERS: dict[int, Aligner] = {}
@@ -179,9 +199,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a task's documents hold each pair."""
     pairs, counts = np.zeros(0, dtype=_PAIR), np.zeros(0, dtype=np.int64)
     for batch in batches:
-        more, n = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), dtype=_PAIR), return_counts=True)
-        pairs, which = np.unique(np.r_[pairs, more], return_inverse=True)
-        counts = np.bincount(which, weights=np.r_[counts, n], minlength=len(pairs)).astype(np.int64)
+        for part in in_chunks(batch, "links", _LINK_BYTES):
+            more, n = np.unique(np.frombuffer(b"".join(part["links"].to_pylist()), dtype=_PAIR), return_counts=True)
+            at = np.searchsorted(pairs, more)
+            known = np.r_[pairs, -1][at] == more
+            counts[at[known]] += n[known]
+            pairs, counts = (np.insert(old, at[~known], new[~known]) for old, new in ((pairs, more), (counts, n)))
     for start in range(0, len(pairs), 50_000):
         yield pa.RecordBatch.from_arrays(
             [pa.array(pairs[start:start + 50_000]), pa.array(counts[start:start + 50_000])], names=["pair", "n"])

@@ -1,12 +1,15 @@
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tabreg.llm.queries import byte_vocabulary, piece_model
-from tabreg.llm.token_alignment import align_tokens, rate_links
+from tabreg.llm.token_alignment import Aligner, _counted, align_tokens, rate_links
 
 # Made up: blanks of all kinds, special tokens' strings, the mark that stands for a blank, bytes without a piece.
 TEXTS = ["a  b", " x", "y ", "\n\ttab nbsp  em", "<|endoftext|> </s> <unk> <0x41>", "▁mark", "日本語 text 👩‍👩‍👧 é é",
@@ -69,3 +72,25 @@ def test_long_text_without_blanks_and_empty_table(make_documents):
 def test_missing_vocabulary_is_an_error(make_documents):
     with pytest.raises(FileNotFoundError):
         align_tokens(make_documents([]), os.path.join(os.environ["TOKENIZER_DIR"], "none.json"), piece_model())
+
+
+def test_links_are_counted_in_less_memory_than_they_take():
+    links = np.random.default_rng(3).integers(0, 5_000, (4_000, 1_000))
+    batch = pa.RecordBatch.from_pydict({"links": [row.astype("<i8").tobytes() for row in links]})
+    tracemalloc.start()
+    got = [row for part in _counted(iter([batch, batch.slice(0, 0), batch.slice(5, 1)])) for row in part.to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {row["pair"]: row["n"] for row in got} == Counter(links.ravel().tolist()) + Counter(links[5].tolist())
+    assert len(got) == 5_000 and most < batch.nbytes
+
+
+def test_a_forgotten_piece_is_aligned_again(monkeypatch):
+    monkeypatch.setattr("tabreg.llm.token_alignment._KEPT_PIECES", 3)
+    monkeypatch.setattr("tabreg.llm.token_alignment._NEW_PIECES", 2)
+    with open(byte_vocabulary(), encoding="utf-8") as a, open(piece_model(), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    texts = ["the cat sat", "on the mat", "a cat", "the dog sat on a cat", "", "the cat sat"] * 3
+    rows = [row for text in texts for row in aligner.align([text])]
+    assert [row and (row[2], row[3], row[0], np.frombuffer(row[1], dtype="<i8").tolist()) for row in rows] == [
+        (n_a, n_b, groups, [a << 32 | b for a, b in links]) if n_a else None for n_a, n_b, groups, links in expected(texts)]
