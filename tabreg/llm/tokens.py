@@ -1,9 +1,10 @@
 """Token ids of whole texts under a byte-level BPE vocabulary, with a cache per worker.
 
 Such a vocabulary never joins a word with the blank after it, so a text can be cut before
-single blanks and each unit encoded by itself. Units repeat far more often than texts, and a
-worker encodes each only once while it stays in the cache. New units are encoded many at a time:
-joined to one text, whose ids are cut where the units end.
+single blanks and each unit encoded by itself. Where the vocabulary splits texts as GPT-2 does, a
+word is also cut from the punctuation after it, so that it is one unit wherever it stands. Units
+repeat far more often than texts, and a worker encodes each only once while it stays in the cache.
+New units are encoded many at a time: joined to one text, whose ids are cut where the units end.
 """
 
 from __future__ import annotations
@@ -16,9 +17,14 @@ import numpy as np
 
 #: Characters with the Unicode property White_Space, as in the vocabulary's own split pattern.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
+#: Some letters and some other characters; a word of such letters alone ends before such a character.
+_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_MARK = r"!-/:-@\[-`{-~"
+_ANY_UNIT = f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+"
+_UNITS = re.compile(_ANY_UNIT)
+_WORDS_APART = re.compile(f"[{_SPACE}]?[{_LETTER}]++(?![^{_MARK}{_SPACE}])|{_ANY_UNIT}")
 _WORD = re.compile(f"[{_SPACE}][^{_SPACE}]+")
-_CACHED_UNITS = 1_000_000
+_CACHED_UNITS = 600_000
 _LONGEST_CACHED = 64
 
 
@@ -32,6 +38,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, added))) if added else None
+        self._units = _WORDS_APART if getattr(self._tokenizer.pre_tokenizer, "use_regex", False) else _UNITS
         self._cache: dict[str, bytes] = {}
         # Byte-level vocabularies write each byte as one character.
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
@@ -40,7 +47,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as bytes. Texts that spell out an added token go in whole."""
-        units = [[text] if self._added and self._added.search(text) else _UNITS.findall(text) for text in texts]
+        units = [[text] if self._added and self._added.search(text) else self._units.findall(text) for text in texts]
         if len(self._cache) > _CACHED_UNITS:
             self._cache = {}
         cache = self._cache

@@ -41,6 +41,18 @@ def test_new_words_are_encoded_together(tokenizer):
     assert len(given) == 1
 
 
+def test_a_word_is_kept_once_whatever_follows_it(tokenizer):
+    encoder = TextEncoder(open(PATH, encoding="utf-8").read())
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}é" for i in range(500)]
+    texts = ["".join(f" {word}{mark}" for word in words) for mark in ("", ".", ",", "!?", "'s", "'", "-x", "\u0301", "я", "7", "×")]
+    texts.append("don't 'see x's, (a) b_c 'tis\nend. ùñ.é e\u0301. ß\xa0ß; ²a.")
+    for text, ids in zip(texts[:6], encoder.encode(texts[:6])):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder._cache) == 505
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_restore_every_document(make_documents, odd_texts, tokenizer):
     rows = [(i, text) for i, text in enumerate(odd_texts)]
     got = pack(make_documents(rows), PATH, items_per_task=4).collect()
